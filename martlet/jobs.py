@@ -15,10 +15,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import reports
+from martlet.plans import audits, reports, stock
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
+from martlet.schemas import LANDING
 from martlet.session import fresh_path, working_root
-from martlet.sources.tables import read_tables
+from martlet.sources import csv_records, landing
+from martlet.sources.tables import batch_ids, read_tables
 
 _MARTS: dict[tuple, str] = {}
 _LOCK = threading.Lock()
@@ -137,3 +139,162 @@ def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def mart_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.mart_key_checks(mart(spark, tables_dir))
+
+
+# --- audits of the delivered tables ------------------------------------------------
+
+
+def _raw(spark: SparkSession, tables_dir: str):
+    return read_tables(spark, tables_dir)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.approx_daily_distinct_customers(_raw(spark, tables_dir))
+
+
+def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.order_value_quantiles(_raw(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.heavy_hitter_products(_raw(spark, tables_dir))
+
+
+def approx_distinct_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.approx_distinct_products_per_month(_raw(spark, tables_dir))
+
+
+def avg_unit_price_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.avg_unit_price_rounded(_raw(spark, tables_dir))
+
+
+def backfill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute order totals from lines, write them to orders and payments, return the orders."""
+    raw = _raw(spark, tables_dir)
+    orders, payments = audits.backfill_totals(raw["order_headers"], raw["payments"], raw["order_items"])
+    out = fresh_path(spark, "backfill")
+    orders.write.parquet(f"{out}/order_headers")
+    payments.write.parquet(f"{out}/payments")
+    return spark.read.parquet(f"{out}/order_headers")
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.column_null_profile(_raw(spark, tables_dir))
+
+
+def duplicate_customer_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_customer_emails(_raw(spark, tables_dir))
+
+
+def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_order_lines(_raw(spark, tables_dir))
+
+
+def distinct_wishlist_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.distinct_wishlist_rows(_raw(spark, tables_dir))
+
+
+def late_arriving_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_arriving_rows(_raw(spark, tables_dir))
+
+
+def order_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.order_total_mismatch(_raw(spark, tables_dir))
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.orphan_references(_raw(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.payment_method_mix(_raw(spark, tables_dir))
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.payment_reconciliation(_raw(spark, tables_dir))
+
+
+def price_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.price_lookup(_raw(spark, tables_dir))
+
+
+def recent_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of the 30 days up to 2026-06-30, the end of the delivered history."""
+    return audits.recent_orders_as_of(_raw(spark, tables_dir), as_of=dt.date(2026, 6, 30))
+
+
+def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.unpaid_orders(_raw(spark, tables_dir))
+
+
+def wishlist_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.wishlist_conversion(_raw(spark, tables_dir))
+
+
+def order_tracking_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.order_tracking_links(_raw(spark, tables_dir))
+
+
+def column_fallback_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return audits.column_fallback_price({"products": raw["products"], "order_items": raw["order_items"]})
+
+
+def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.batch_row_counts(_raw(spark, tables_dir))
+
+
+def ignored_source_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.ignored_source_changes(_raw(spark, tables_dir), mart(spark, tables_dir))
+
+
+def dropped_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that never reached the fact, per batch and reason; the lines go to a quarantine table."""
+    dropped = audits.dropped_lines(_raw(spark, tables_dir), mart(spark, tables_dir))
+    path = fresh_path(spark, "dropped-lines")
+    dropped.write.parquet(path)
+    return audits.dropped_fact_lines(spark.read.parquet(path))
+
+
+# --- CSV records ---------------------------------------------------------------------
+
+
+def load_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
+
+
+def load_inventory_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "inventory")
+
+
+def reject_bad_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the lenient load rejects, written to a quarantine table and returned."""
+    bad = csv_records.rejected(_raw(spark, tables_dir)["landing_files"])
+    path = fresh_path(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the latest delivered batch into fresh landing tables and report the counts."""
+    raw = _raw(spark, tables_dir)
+    last = batch_ids(raw)[-1]
+    return landing.load_batch(spark, raw, last, fresh_path(spark, "landing"))
+
+
+def csv_export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export customers as headed CSV files and read them back with the landing schema."""
+    path = fresh_path(spark, "customers-csv")
+    customers = _raw(spark, tables_dir)["customers"]
+    csv_records.export_csv(customers, path)
+    return csv_records.import_csv(spark, path, LANDING["customers"])
+
+
+def low_stock_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inv = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "inventory")
+    return stock.low_stock_products(inv)
+
+
+def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
+    return stock.product_rating_summary(reviews)
