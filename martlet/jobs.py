@@ -14,7 +14,9 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martlet.operators import faults, sampling
 from martlet.plans import audits, reports, stock
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
 from martlet.schemas import LANDING
@@ -298,3 +300,105 @@ def low_stock_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
     return stock.product_rating_summary(reviews)
+
+
+# --- fault injection and seeded generators ------------------------------------------
+
+SEED = 42
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of order customer, shipper and date values set to null."""
+    return faults.inject_nulls(
+        _raw(spark, tables_dir)["order_headers"], ["customer_id", "shipper_id", "order_date"], 0.10, SEED
+    )
+
+
+def inject_junk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of customer phones and join dates replaced by junk text."""
+    return faults.inject_junk(_raw(spark, tables_dir)["customers"], ["phone", "date_joined"], 0.10, SEED)
+
+
+def inject_bad_enum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment methods redrawn from the four valid ones plus INVALID and the empty string."""
+    return faults.inject_bad_enum(
+        _raw(spark, tables_dir)["payments"], "payment_method", sampling.CARD_METHODS, SEED
+    )
+
+
+def inject_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order line products redrawn from the catalogue plus an orphan id and null."""
+    raw = _raw(spark, tables_dir)
+    return faults.inject_orphans(raw["order_items"], "product_id", raw["products"], "product_id", SEED)
+
+
+def inject_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank second address lines (10%) and yes/no in place of the default flag (5%)."""
+    a = _raw(spark, tables_dir)["addresses"]
+    a = faults.inject_values(a, "line2", [""], 0.10, SEED)
+    return faults.inject_values(a, "is_default", ["yes", "no"], 0.05, SEED)
+
+
+def sample_n_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.sample_n(_raw(spark, tables_dir)["customers"], "customer_id", 500, SEED)
+
+
+def _last_batch_orders(raw) -> tuple[DataFrame, int]:
+    last = batch_ids(raw, ("order_headers",))[-1]
+    return raw["order_headers"].where(F.col("batch_id") == last), last
+
+
+def continue_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment ids for the latest batch's orders that have no payment yet."""
+    raw = _raw(spark, tables_dir)
+    orders, _ = _last_batch_orders(raw)
+    new = sampling.distinct_keys(orders, "order_id").join(
+        raw["payments"].select("order_id"), "order_id", "left_anti"
+    )
+    return sampling.continue_ids(new, raw["payments"], "payment_id", ["order_id"]).select(
+        "order_id", "payment_id"
+    )
+
+
+def derive_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One captured payment per order of the latest batch."""
+    raw = _raw(spark, tables_dir)
+    orders, last = _last_batch_orders(raw)
+    items = raw["order_items"].where(F.col("batch_id") == last)
+    return sampling.derive_payments(orders, items, raw["payments"], 1, SEED)
+
+
+def sample_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return sampling.sample_foreign_keys(raw["order_headers"], "order_id", raw["customers"], "customer_id", SEED)
+
+
+def expand_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return sampling.expand_children(raw["order_headers"], "order_id", raw["products"], 1, 4, False, SEED)
+
+
+def sample_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return sampling.sample_bridge(raw["products"], "product_id", raw["categories"], "category_id", 2, SEED)
+
+
+def sample_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.sample_columns(_raw(spark, tables_dir)["products"], "product_id", SEED)
+
+
+def permute_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.permute_ids(_raw(spark, tables_dir)["customers"], "customer_id", SEED)
+
+
+def extend_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many new orders as the latest batch holds, dated in the year before 2026-06-30;
+    their lines and payments are written beside them, ready for the next load."""
+    raw = _raw(spark, tables_dir)
+    orders, _ = _last_batch_orders(raw)
+    n = sampling.distinct_keys(orders, "order_id").count()
+    new = sampling.extend_orders(raw, n, dt.date(2026, 6, 30), SEED)
+    out = fresh_path(spark, "new-batch")
+    for name, df in new.items():
+        df.write.parquet(f"{out}/{name}.parquet")
+    return spark.read.parquet(f"{out}/order_headers.parquet")
