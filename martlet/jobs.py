@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
 from martlet.plans import audits, reports, stock
+from martlet.plans.daily import DailySales
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
+from martlet.plans.store import MartStore, apply_batches, batch_tables
 from martlet.schemas import LANDING
 from martlet.session import fresh_path, working_root
 from martlet.sources import csv_records, landing
@@ -402,3 +404,51 @@ def extend_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in new.items():
         df.write.parquet(f"{out}/{name}.parquet")
     return spark.read.parquet(f"{out}/order_headers.parquet")
+
+
+# --- stored, batch-by-batch loads ----------------------------------------------------
+
+
+def _new_store(spark: SparkSession) -> MartStore:
+    store = MartStore(spark, fresh_path(spark, "mart-store"))
+    store.init()
+    return store
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every batch in order to a stored mart; rows added and total per batch and table."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    apply_batches(store, raw, batch_ids(raw))
+    return store.load_report().select("batch_id", "table_name", "rows_added", "rows_total")
+
+
+def refresh_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One end-to-end run of the first batch into an empty mart; the fact it writes."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    first = batch_ids(raw)[0]
+    store.apply_batch(batch_tables(raw, first), first)
+    return store.mart().public("fact_order_item")
+
+
+def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every batch, then the last one again; rows the replay added per table."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    batches = batch_ids(raw)
+    apply_batches(store, raw, batches)
+    replay = store.apply_batch(batch_tables(raw, batches[-1]), batches[-1])
+    report = store.load_report().where(F.col("load") == replay)
+    return report.select("table_name", "rows_added")
+
+
+def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a stored daily sales table current batch by batch; the table after the last batch."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    daily = DailySales(spark, fresh_path(spark, "daily-sales"))
+    for b in batch_ids(raw):
+        load = store.apply_batch(batch_tables(raw, b), b)
+        daily.refresh(store, load)
+    return daily.public()

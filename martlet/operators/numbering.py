@@ -12,7 +12,7 @@ order, and it is computed by all executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.session import fresh_path, shuffle_partitions
@@ -20,14 +20,14 @@ from martlet.session import fresh_path, shuffle_partitions
 _LOW_BITS = (1 << 33) - 1
 
 
-def number_rows(
+def number_rows_counted(
     df: DataFrame,
     order: list[Column],
     name: str = "row_number",
     start: int = 1,
     partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order``.
+) -> tuple[DataFrame, int]:
+    """Add ``name`` = start, start+1, ... following ``order``; also return the row count.
 
     ``order`` must be a total order up to rows that are equal in every column
     that matters; such rows take consecutive numbers in any order. Rows that
@@ -50,17 +50,34 @@ def number_rows(
 
     part = F.shiftright(F.col("_martlet_mid"), 33)
     local = F.col("_martlet_mid").bitwiseAND(F.lit(_LOW_BITS))
-    counts = staged.groupBy(part.alias("_martlet_part")).agg(F.count(F.lit(1)).alias("_martlet_n"))
-    before = Window.orderBy("_martlet_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_martlet_part",
-        F.coalesce(F.sum("_martlet_n").over(before), F.lit(0)).alias("_martlet_off"),
+    # One row per range partition: a bounded list, brought to the driver.
+    counts = sorted(
+        (r["p"], r["n"])
+        for r in staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    # One row per range partition: bounded by the partition count.
-    numbered = staged.join(F.broadcast(offsets), part == F.col("_martlet_part"))
-    return numbered.withColumn(
+    offsets, total = [], 0
+    for p, c in counts:
+        offsets.append((p, total))
+        total += c
+    if not offsets:
+        return staged.drop("_martlet_mid").withColumn(name, F.lit(None).cast("long")), 0
+    table = spark.createDataFrame(offsets, "_martlet_part long, _martlet_off long")
+    numbered = staged.join(F.broadcast(table), part == F.col("_martlet_part"))
+    out = numbered.withColumn(
         name, (F.lit(start) + F.col("_martlet_off") + local).cast("long")
     ).drop("_martlet_mid", "_martlet_part", "_martlet_off")
+    return out, total
+
+
+def number_rows(
+    df: DataFrame,
+    order: list[Column],
+    name: str = "row_number",
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order`` (see ``number_rows_counted``)."""
+    return number_rows_counted(df, order, name, start, partitions)[0]
 
 
 def next_key(df: DataFrame, key: str) -> int:
