@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
-from martlet.plans import audits, reports, stock
+from martlet.plans import audits, identity, models, reports, stock
 from martlet.plans.daily import DailySales
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
 from martlet.plans.store import MartStore, apply_batches, batch_tables
@@ -452,3 +452,25 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
         load = store.apply_batch(batch_tables(raw, b), b)
         daily.refresh(store, load)
     return daily.public()
+
+
+# --- identity and models --------------------------------------------------------------
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(_raw(spark, tables_dir)["customers"])
+
+
+def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted ratings from review text, with the held-out reviews marked."""
+    reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
+    return models.review_rating_model(reviews)
+
+
+def repeat_buyer_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of ordering again within 90 days after 2026-06-30, the end of the delivered history."""
+    return models.repeat_buyer_propensity(_raw(spark, tables_dir), dt.date(2026, 6, 30))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(mart(spark, tables_dir))
