@@ -169,17 +169,18 @@ def _lookup_all(lookup: DataFrame, batches: list[int], key: str) -> DataFrame:
     return each.where((F.col("load_batch") == F.lit(first)) | F.col(key).isNull())
 
 
-_SHIPPER_ORDER = [
-    F.col("shipper_id").asc_nulls_last(),
-    F.col("name"),
-    F.col("phone"),
-    F.col("tracking_url_template"),
-]
+def _shipper_order() -> list[Column]:
+    return [
+        F.col("shipper_id").asc_nulls_last(),
+        F.col("name"),
+        F.col("phone"),
+        F.col("tracking_url_template"),
+    ]
 
 
 def dim_shipper_all(raw: dict[str, DataFrame], batches: list[int]) -> DataFrame:
     rows = _lookup_all(raw["shippers"], batches, "shipper_id")
-    keyed = number_rows(rows, [F.col("load_batch"), *_SHIPPER_ORDER], "shipper_key")
+    keyed = number_rows(rows, [F.col("load_batch"), *_shipper_order()], "shipper_key")
     return _public(keyed, "dim_shipper")
 
 
@@ -189,16 +190,17 @@ def dim_shipper_merge(
     """Shippers whose id is not yet present, duplicates kept."""
     new = tables["shippers"].join(existing.select("shipper_id").distinct(), "shipper_id", "left_anti")
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, _SHIPPER_ORDER, "shipper_key", start=start)
+    keyed = number_rows(new, _shipper_order(), "shipper_key", start=start)
     return _public(keyed, "dim_shipper")
 
 
-_STATUS_ORDER = [F.col("order_status_id").asc_nulls_last(), F.col("status_name"), F.col("description")]
+def _status_order() -> list[Column]:
+    return [F.col("order_status_id").asc_nulls_last(), F.col("status_name"), F.col("description")]
 
 
 def dim_order_status_all(raw: dict[str, DataFrame], batches: list[int]) -> DataFrame:
     rows = _lookup_all(raw["order_statuses"], batches, "order_status_id")
-    keyed = number_rows(rows, [F.col("load_batch"), *_STATUS_ORDER], "status_key")
+    keyed = number_rows(rows, [F.col("load_batch"), *_status_order()], "status_key")
     return _public(keyed, "dim_order_status")
 
 
@@ -209,5 +211,5 @@ def dim_order_status_merge(
         existing.select("order_status_id").distinct(), "order_status_id", "left_anti"
     )
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, _STATUS_ORDER, "status_key", start=start)
+    keyed = number_rows(new, _status_order(), "status_key", start=start)
     return _public(keyed, "dim_order_status")

@@ -18,21 +18,9 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import key_date, key_month, month_index
 from martlet.functions.money import money_sum
 from martlet.operators.numbering import number_rows
-from martlet.plans.mart import Mart
+from martlet.plans.mart import MART_SQL, Mart
 from martlet.schemas import SUM_MONEY
 
-# Reference SQL over the stored mart tables, registered as views by name.
-DAILY_REVENUE_SQL = """
-select d.actual_date,
-       cast(sum(f.extended_price) as decimal(38,2)) as total_revenue,
-       cast(sum(f.quantity) as bigint) as total_units
-from fact_order_item f join dim_date d on f.order_date_key = d.date_key
-group by d.actual_date
-order by d.actual_date
-limit 60
-"""
-
-
 def _dated(mart: Mart) -> DataFrame:
     """Fact rows joined to the calendar; rows without a calendar day drop out.
 
@@ -378,3 +366,141 @@ def mart_key_checks(mart: Mart) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the delivered tables,
+# building the mart with ``MART_SQL``.
+DAILY_REVENUE_SQL = MART_SQL + """
+select d.actual_date, cast(sum(f.extended_price) as decimal(38,2)) as total_revenue,
+       cast(sum(f.quantity) as bigint) as total_units
+from fact_order_item f join dim_date d on f.order_date_key = d.date_key
+group by d.actual_date order by d.actual_date limit 60
+"""
+
+TOP_PRODUCTS_SQL = MART_SQL + """
+select p.name as product_name, cast(sum(f.extended_price) as decimal(38,2)) as revenue
+from fact_order_item f join dim_product p on f.product_key = p.product_key
+group by p.name order by revenue desc nulls last, product_name asc nulls last limit 10
+"""
+
+NEW_VS_RETURNING_SQL = MART_SQL + """
+, firsts as (select customer_key, min(order_date_key) as first_key from fact_order_item group by 1)
+select customer_type, cast(count(distinct customer_key) as bigint) as customer_count from (
+  select f.customer_key,
+         case when f.order_date_key = c.first_key then 'New' else 'Returning' end as customer_type
+  from fact_order_item f join firsts c on f.customer_key = c.customer_key
+) group by 1
+"""
+
+CATEGORY_TOP_PRODUCTS_SQL = MART_SQL + """
+, rev as (select product_key, cast(sum(extended_price) as decimal(38,2)) as revenue
+          from fact_order_item group by 1)
+select category_id, cast(rnk as integer) as rank, product_key, product_name, revenue from (
+  select p.category_id, r.product_key, p.name as product_name, r.revenue,
+         row_number() over (partition by p.category_id order by r.revenue desc nulls last, r.product_key) as rnk
+  from rev r join dim_product p on r.product_key = p.product_key
+) where rnk <= 3
+"""
+
+CO_PURCHASED_PRODUCTS_SQL = MART_SQL + """
+, baskets as (select distinct order_id, product_key from fact_order_item)
+select a.product_key as product_key_a, b.product_key as product_key_b, cast(count(*) as bigint) as orders
+from baskets a join baskets b on a.order_id = b.order_id and a.product_key < b.product_key
+group by 1, 2 order by orders desc, product_key_a, product_key_b limit 100
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = MART_SQL + """
+select f.customer_key, c.customer_id, min(f.order_date_key) as first_order_date_key,
+       max(f.order_date_key) as last_order_date_key, cast(count(distinct f.order_id) as bigint) as orders,
+       cast(sum(f.quantity) as bigint) as units, cast(sum(f.extended_price) as decimal(38,2)) as revenue
+from fact_order_item f left join dim_customer c on f.customer_key = c.customer_key
+group by f.customer_key, c.customer_id
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = MART_SQL + """
+, dated as (select customer_key, order_date_key // 100 as ym from fact_order_item where order_date_key is not null),
+cohorts as (select customer_key, min(ym) as cohort_month from dated group by 1),
+sizes as (select cohort_month, count(*) as cohort_size from cohorts group by 1)
+select c.cohort_month, cast((d.ym // 100 * 12 + d.ym % 100) - (c.cohort_month // 100 * 12 + c.cohort_month % 100) as bigint) as months_since,
+       cast(count(distinct d.customer_key) as bigint) as active_customers, cast(s.cohort_size as bigint) as cohort_size
+from dated d join cohorts c on d.customer_key = c.customer_key join sizes s on s.cohort_month = c.cohort_month
+group by c.cohort_month, months_since, s.cohort_size
+"""
+
+REPEAT_PURCHASE_GAP_SQL = MART_SQL + """
+, days as (select distinct customer_key, strptime(cast(order_date_key as varchar), '%Y%m%d')::date as d
+           from fact_order_item where order_date_key is not null),
+gaps as (select customer_key, d, d - lag(d) over (partition by customer_key order by d) as gap from days)
+select customer_key, cast(count(*) as bigint) as buying_days, cast(avg(gap) as double) as mean_gap_days,
+       cast(max(gap) as bigint) as max_gap_days
+from gaps group by 1 having count(*) >= 2
+"""
+
+TOP_CUSTOMERS_SQL = MART_SQL + """
+, rev as (select customer_key, cast(sum(extended_price) as decimal(38,2)) as revenue from fact_order_item group by 1)
+select cast(row_number() over (order by r.revenue desc nulls last, r.customer_key) as integer) as rank,
+       r.customer_key, c.customer_id, r.revenue
+from rev r left join dim_customer c on r.customer_key = c.customer_key
+order by rank limit 20
+"""
+
+RFM_SEGMENTS_SQL = MART_SQL + """
+, per as (
+  select customer_key, max(order_date_key) as last_key, cast(count(distinct order_id) as bigint) as frequency,
+         cast(coalesce(sum(extended_price), 0) as decimal(38,2)) as monetary
+  from fact_order_item group by 1 having max(order_date_key) is not null),
+m as (select customer_key, cast(date '2026-07-01' - strptime(cast(last_key as varchar), '%Y%m%d')::date as bigint) as recency_days,
+             frequency, monetary from per),
+n as (select count(*) as n from m)
+select customer_key, recency_days, frequency, monetary,
+  cast(floor(5.0 * (row_number() over (order by recency_days desc, customer_key) - 1) / (select n from n)) + 1 as integer) as r_score,
+  cast(floor(5.0 * (row_number() over (order by frequency, customer_key) - 1) / (select n from n)) + 1 as integer) as f_score,
+  cast(floor(5.0 * (row_number() over (order by monetary, customer_key) - 1) / (select n from n)) + 1 as integer) as m_score
+from m
+"""
+
+REVENUE_BY_STATE_SQL = MART_SQL + """
+select upper(trim(c.default_state)) as state, cast(count(distinct f.customer_key) as bigint) as customers,
+       cast(count(distinct f.order_id) as bigint) as orders, cast(sum(f.extended_price) as decimal(38,2)) as revenue
+from fact_order_item f join dim_customer c on f.customer_key = c.customer_key
+group by 1
+"""
+
+SHIPPER_VOLUME_SQL = MART_SQL + """
+select s.shipper_key, s.shipper_id, s.name, cast(count(distinct f.order_id) as bigint) as orders,
+       cast(count(*) as bigint) as lines, cast(sum(f.quantity) as bigint) as units,
+       cast(sum(f.extended_price) as decimal(38,2)) as revenue
+from fact_order_item f join dim_shipper s on f.shipper_key = s.shipper_key
+group by 1, 2, 3
+"""
+
+ORDER_STATUS_MIX_SQL = MART_SQL + """
+select s.status_name, cast(count(distinct f.order_id) as bigint) as orders,
+       cast(sum(f.extended_price) as decimal(38,2)) as revenue
+from fact_order_item f join dim_order_status s on f.status_key = s.status_key
+group by 1
+"""
+
+RUNNING_DAILY_REVENUE_SQL = MART_SQL + """
+, daily as (select d.actual_date, cast(sum(f.extended_price) as decimal(38,2)) as revenue
+            from fact_order_item f join dim_date d on f.order_date_key = d.date_key group by 1)
+select actual_date, revenue,
+       cast(sum(coalesce(revenue, 0)) over (order by actual_date rows between unbounded preceding and current row)
+            as decimal(38,2)) as running_revenue
+from daily
+"""
+
+WEEKEND_REVENUE_SHARE_SQL = MART_SQL + """
+select d.year, d.is_weekend, cast(sum(f.extended_price) as decimal(38,2)) as revenue,
+       cast(sum(f.quantity) as bigint) as units, cast(count(*) as bigint) as lines
+from fact_order_item f join dim_date d on f.order_date_key = d.date_key
+group by 1, 2
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = MART_SQL + """
+select d.year, d.month, p.category_id, p.category_name, cast(sum(f.extended_price) as decimal(38,2)) as revenue,
+       cast(sum(f.quantity) as bigint) as units, cast(count(distinct f.order_id) as bigint) as orders
+from fact_order_item f join dim_date d on f.order_date_key = d.date_key
+join dim_product p on f.product_key = p.product_key
+group by 1, 2, 3, 4
+"""
