@@ -608,3 +608,195 @@ def dropped_lines(raw: dict[str, DataFrame], mart: dict[str, DataFrame]) -> Data
 def dropped_fact_lines(dropped: DataFrame) -> DataFrame:
     """Dropped lines counted per batch and reason."""
     return dropped.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).cast("long").alias("lines"))
+
+
+# Reference SQL (DuckDB dialect) over the delivered tables registered as views by name.
+
+LINE_TOTALS_SQL = """
+select order_id, batch_id, cast(sum(quantity * unit_price) as decimal(38,2)) as line_total
+from order_items group by 1, 2
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = f"""
+with h as (select distinct order_id, batch_id, total_amount as stated_total
+           from order_headers where order_id is not null),
+lt as ({LINE_TOTALS_SQL})
+select * from (
+  select h.order_id, h.batch_id, h.stated_total, lt.line_total,
+         case when h.stated_total is null then 'missing'
+              when h.stated_total = 0 and lt.line_total > 0 then 'placeholder'
+              when lt.line_total is null or h.stated_total <> lt.line_total then 'mismatch' end as kind
+  from h left join lt on h.order_id = lt.order_id and h.batch_id = lt.batch_id
+) where kind is not null
+"""
+
+BACKFILL_TOTALS_SQL = f"""
+with lt as ({LINE_TOTALS_SQL})
+select h.order_id, h.customer_id, h.order_status_id, h.ship_address_id, h.shipper_id, h.order_date,
+       cast(lt.line_total as decimal(12,2)) as total_amount, h.batch_id
+from order_headers h left join lt on h.order_id = lt.order_id and h.batch_id = lt.batch_id
+"""
+
+UNPAID_ORDERS_SQL = """
+select order_id, min(batch_id) as first_batch_id, min(order_date) as order_date
+from order_headers h
+where order_id is not null and not exists (
+  select 1 from payments p where p.order_id = h.order_id and lower(trim(p.status)) = 'captured')
+group by 1
+"""
+
+RECENT_ORDERS_AS_OF_SQL = """
+select distinct order_id, customer_id, order_date from order_headers
+where order_id is not null and order_date between date '2026-06-30' - interval 29 day and date '2026-06-30'
+"""
+
+LATE_ARRIVING_ROWS_SQL = """
+with seen as (select distinct order_id, batch_id from order_headers where order_id is not null),
+firsts as (select order_id, min(batch_id) as fb from seen group by 1),
+batches as (select distinct batch_id from (
+  select batch_id from order_headers union all select batch_id from order_items
+  union all select batch_id from payments) where batch_id is not null),
+kinds as (select * from (values ('resent_orders'), ('late_lines'), ('late_payments')) k(kind)),
+counts as (
+  select h.batch_id, 'resent_orders' as kind, count(*) as n
+  from order_headers h join firsts f on h.order_id = f.order_id where h.batch_id > f.fb group by 1
+  union all
+  select i.batch_id, 'late_lines', count(*) from order_items i join firsts f on i.order_id = f.order_id
+  where f.fb < i.batch_id
+    and not exists (select 1 from seen s where s.order_id = i.order_id and s.batch_id = i.batch_id)
+  group by 1
+  union all
+  select p.batch_id, 'late_payments', count(*) from payments p join firsts f on p.order_id = f.order_id
+  where f.fb < p.batch_id
+    and not exists (select 1 from seen s where s.order_id = p.order_id and s.batch_id = p.batch_id)
+  group by 1
+)
+select b.batch_id, k.kind, cast(coalesce(c.n, 0) as bigint) as rows
+from batches b cross join kinds k left join counts c on c.batch_id = b.batch_id and c.kind = k.kind
+"""
+
+PAYMENTS_ONCE_SQL = """
+select * from (
+  select *, row_number() over (partition by payment_id order by batch_id, amount nulls last,
+    order_id nulls first, payment_date nulls first, payment_method nulls first, status nulls first) as rn
+  from payments where payment_id is not null) where rn = 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+with p as ({PAYMENTS_ONCE_SQL}),
+m as (select *, lower(regexp_replace(payment_method, '\\s', '', 'g')) as k from p)
+select strftime(payment_date, '%Y-%m') as month,
+       case when payment_method is null then 'Unknown' when k = 'visa' then 'Visa'
+            when k = 'mastercard' then 'Mastercard' when k = 'stripe' then 'Stripe'
+            when k = 'paypal' then 'PayPal' else 'Other' end as method,
+       cast(count(*) as bigint) as payments, cast(sum(amount) as decimal(38,2)) as amount
+from m group by 1, 2
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+with firsts as (select order_id, min(batch_id) as batch_id from order_headers
+                where order_id is not null group by 1),
+lt as ({LINE_TOTALS_SQL}),
+owed as (select f.order_id, cast(coalesce(lt.line_total, 0) as decimal(38,2)) as expected
+         from firsts f left join lt on f.order_id = lt.order_id and f.batch_id = lt.batch_id),
+p as ({PAYMENTS_ONCE_SQL}),
+paid as (select order_id,
+           cast(coalesce(sum(case when lower(trim(status)) = 'captured' then amount end), 0) as decimal(38,2)) as captured,
+           cast(coalesce(sum(case when lower(trim(status)) = 'refunded' then amount end), 0) as decimal(38,2)) as refunded
+         from p where order_id is not null group by 1)
+select o.order_id, o.expected, coalesce(paid.captured, 0) as captured, coalesce(paid.refunded, 0) as refunded,
+       cast(coalesce(paid.captured, 0) - coalesce(paid.refunded, 0) - o.expected as decimal(38,2)) as balance
+from owed o left join paid on o.order_id = paid.order_id
+"""
+
+PRICE_LOOKUP_SQL = """
+with listed as (select product_id, batch_id as pb, min(base_price) as lp from products
+                where product_id is not null group by 1, 2),
+wanted as (select distinct product_id, batch_id from order_items where product_id is not null),
+as_known as (select product_id, batch_id, lp from (
+  select w.product_id, w.batch_id, l.lp,
+         row_number() over (partition by w.product_id, w.batch_id order by l.pb desc) as rn
+  from wanted w join listed l on l.product_id = w.product_id and l.pb <= w.batch_id) where rn = 1)
+select i.order_id, i.product_id, i.quantity, i.unit_price, i.batch_id, a.lp as list_price,
+       i.unit_price = a.lp as price_matches
+from order_items i left join as_known a on a.product_id = i.product_id and a.batch_id = i.batch_id
+"""
+
+AVG_UNIT_PRICE_ROUNDED_SQL = """
+with s as (select product_id, count(*) as n, cast(sum(unit_price) * 100 as hugeint) as cents
+           from order_items where product_id is not null and unit_price is not null group by 1),
+q as (select product_id, n, cents, floor(cents / n) as q, cents - floor(cents / n) * n as r from s)
+select product_id, cast(n as bigint) as lines,
+       cast(cast(case when 2 * r > n or (2 * r = n and q % 2 = 1) then q + 1 else q end as decimal(18,0)) * 0.01
+            as decimal(12,2)) as avg_unit_price
+from q
+"""
+
+DUPLICATE_ORDER_LINES_SQL = """
+with g as (select order_id, product_id, batch_id, quantity, unit_price, count(*) as n from order_items
+           where order_id is not null and product_id is not null and batch_id is not null
+           group by all)
+select order_id, product_id, batch_id, cast(sum(n) as bigint) as line_rows,
+       cast(count(*) as bigint) as distinct_rows, count(*) = 1 as exact_repeat
+from g group by 1, 2, 3 having sum(n) >= 2
+"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = """
+with c as (select distinct lower(trim(email)) as email_key, customer_id from customers
+           where email is not null and customer_id is not null)
+select email_key, cast(count(*) as bigint) as customer_count, list_sort(list(customer_id)) as customer_ids
+from c group by 1 having count(*) >= 2
+"""
+
+DISTINCT_WISHLIST_ROWS_SQL = "select distinct * from customer_wishlist"
+
+WISHLIST_CONVERSION_SQL = """
+with wishes as (select customer_id, product_id, cast(min(added_at) as date) as wish_date
+                from customer_wishlist
+                where customer_id is not null and product_id is not null and added_at is not null
+                group by 1, 2),
+bought as (select h.customer_id, i.product_id, max(h.order_date) as last_bought
+           from (select distinct order_id, customer_id, order_date from order_headers
+                 where order_id is not null and customer_id is not null and order_date is not null) h
+           join (select distinct order_id, product_id from order_items
+                 where order_id is not null and product_id is not null) i on h.order_id = i.order_id
+           group by 1, 2)
+select w.product_id, cast(count(*) as bigint) as wishes,
+       cast(count(*) filter (where b.last_bought >= w.wish_date) as bigint) as converted,
+       cast(count(*) filter (where b.last_bought >= w.wish_date) as double) / count(*) as conversion_rate
+from wishes w left join bought b on w.customer_id = b.customer_id and w.product_id = b.product_id
+group by 1
+"""
+
+ORDER_TRACKING_LINKS_SQL = """
+with pairs as (select distinct order_id, shipper_id from order_headers
+               where order_id is not null and shipper_id is not null)
+select p.order_id, p.shipper_id,
+       case when s.tracking_url_template is null then null
+            when strpos(s.tracking_url_template, '{}') = 0 then s.tracking_url_template
+            else substr(s.tracking_url_template, 1, strpos(s.tracking_url_template, '{}') - 1)
+                 || cast(p.order_id as varchar)
+                 || substr(s.tracking_url_template, strpos(s.tracking_url_template, '{}') + 2) end
+         as tracking_url
+from pairs p join shippers s on p.shipper_id = s.shipper_id
+"""
+
+COLUMN_FALLBACK_PRICE_SQL = """
+select 'products' as source, product_id, base_price as price from products
+union all
+select 'order_items', product_id, unit_price from order_items
+"""
+
+BATCH_ROW_COUNTS_SQL = " union all ".join(
+    f"select '{t}' as table_name, batch_id, count(*) as row_count from {t} group by batch_id"
+    for t in BATCH_TABLES
+) + """ union all select table_name, batch_id, count(*) from landing_files where line_no <> 1
+group by table_name, batch_id"""
+
+ORPHAN_REFERENCES_SQL = " union all ".join(
+    f"""select '{ct}.{cc}' as child, '{pt}.{pc}' as parent, count(*) as child_rows,
+       count(*) filter (where c.{cc} is null) as null_rows,
+       count(*) filter (where c.{cc} is not null and p.v is null) as orphan_rows
+    from {ct} c left join (select distinct {pc} as v from {pt} where {pc} is not null) p on c.{cc} = p.v"""
+    for ct, cc, pt, pc in REFERENCES
+)
