@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or stage intermediate tables write them under the
 folder named by ``spark.checkpoint.dir``. On a cluster that is a shared file
-system (HDFS, object store); the library never picks a machine-local folder on
-its own.
+system (HDFS, object store), and it must be set; only a single-machine
+(``local``) session without it gets a temporary local folder.
 """
 
 from __future__ import annotations
