@@ -14,7 +14,7 @@ from martlet.functions.dates import calendar
 from martlet.plans import dimensions as dims
 from martlet.plans.facts import fact_all
 from martlet.schemas import MART, columns
-from martlet.session import fresh_path
+from martlet.session import fresh_path, in_parallel
 from martlet.sources.tables import batch_ids
 
 
@@ -31,10 +31,17 @@ def build_mart(spark: SparkSession, raw: dict[str, DataFrame], batches: list[int
     batches = batches or batch_ids(raw)
     mart = Mart()
     mart["dim_date"] = calendar(spark)
-    mart["dim_product"] = dims.dim_product_all(raw)
-    mart["dim_customer"] = dims.dim_customer_all(raw)
-    mart["dim_shipper"] = dims.dim_shipper_all(raw, batches)
-    mart["dim_order_status"] = dims.dim_order_status_all(raw, batches)
+    # The dimensions are independent of each other; their numbering runs concurrently.
+    mart.update(
+        in_parallel(
+            {
+                "dim_product": lambda: dims.dim_product_all(raw),
+                "dim_customer": lambda: dims.dim_customer_all(raw),
+                "dim_shipper": lambda: dims.dim_shipper_all(raw, batches),
+                "dim_order_status": lambda: dims.dim_order_status_all(raw, batches),
+            }
+        )
+    )
     mart["fact_order_item"] = fact_all(raw, mart)
     return mart
 
@@ -42,11 +49,12 @@ def build_mart(spark: SparkSession, raw: dict[str, DataFrame], batches: list[int
 def save_mart(spark: SparkSession, mart: Mart, path: str | None = None) -> Mart:
     """Write every mart table under ``path`` and return the stored copies."""
     path = path or fresh_path(spark, "mart")
-    stored = Mart()
-    for name, df in mart.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
-        stored[name] = spark.read.parquet(f"{path}/{name}")
-    return stored
+
+    def writer(name: str):
+        return lambda: mart[name].write.mode("overwrite").parquet(f"{path}/{name}")
+
+    in_parallel({name: writer(name) for name in mart})
+    return load_mart(spark, path)
 
 
 def load_mart(spark: SparkSession, path: str) -> Mart:

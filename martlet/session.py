@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,19 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Spark schedules jobs submitted from several threads concurrently; this is
+    used for writes that do not depend on each other (landing tables, the
+    four dimension merges, the stored mart tables).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
