@@ -2,10 +2,12 @@
 
 After a load, only the calendar days touched by that load's new fact rows
 are recomputed, from the whole stored fact restricted (semi-join) to those
-days. The table is partitioned by month; a refresh rewrites only the months
-that hold touched days, copying their untouched days as they were, with
-dynamic partition overwrite. The touched days are at most the calendar's
-3,653, so they are broadcast.
+days. The table is kept by month: a refresh writes a new version of just the
+months that hold touched days (their untouched days copied as they were) and
+then lists those (version, month) pairs in a manifest. Readers take each
+month's latest listed version, so a refresh that stops midway is invisible and
+no file is ever deleted. The touched days are at most the calendar's 3,653 and
+the listed months at most its 120 per refresh, so both are broadcast.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql.utils import AnalysisException
 
 from martlet.functions.money import money_sum
 from martlet.plans.store import MartStore
-from martlet.session import fresh_path
+from martlet.sources.versioned import new_version
 
-SCHEMA = "actual_date date, total_revenue decimal(38,2), total_units bigint, month bigint"
+SCHEMA = "actual_date date, total_revenue decimal(38,2), total_units bigint, version string, month bigint"
+MANIFEST = "month bigint, version string"
 
 
 class DailySales:
@@ -26,19 +29,29 @@ class DailySales:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _latest(self) -> DataFrame:
+        try:
+            listed = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifest")
+        except AnalysisException:
+            return self.spark.createDataFrame([], MANIFEST)
+        return listed.groupBy("month").agg(F.max("version").alias("version"))
+
     def table(self) -> DataFrame:
+        latest = self._latest()
         try:
-            return self.spark.read.schema(SCHEMA).parquet(self.root)
+            data = self.spark.read.schema(SCHEMA).parquet(f"{self.root}/data")
         except AnalysisException:
-            return self.spark.createDataFrame([], SCHEMA)
+            return self.spark.createDataFrame([], SCHEMA).drop("version")
+        return data.join(F.broadcast(latest), ["version", "month"], "left_semi").drop("version")
 
     def refresh(self, store: MartStore, load: int) -> None:
         """Recompute the days touched by load ``load`` of ``store``."""
         cal = store.table("dim_date").select("date_key", "actual_date")
         facts = store.table("fact_order_item")
         new = facts.where(F.col("load") == load).select("order_date_key").distinct()
-        touched = new.join(cal, new["order_date_key"] == cal["date_key"]).select("date_key", "actual_date")
-        touched = F.broadcast(touched)
+        touched = F.broadcast(
+            new.join(cal, new["order_date_key"] == cal["date_key"]).select("date_key", "actual_date")
+        )
         fresh = (
             facts.join(touched, facts["order_date_key"] == touched["date_key"], "left_semi")
             .join(cal, F.col("order_date_key") == cal["date_key"])
@@ -47,24 +60,20 @@ class DailySales:
                 money_sum(F.col("extended_price")).alias("total_revenue"),
                 F.sum("quantity").cast("long").alias("total_units"),
             )
+            .withColumn("month", (F.year("actual_date") * 100 + F.month("actual_date")).cast("long"))
         )
-        month = (F.year("actual_date") * 100 + F.month("actual_date")).cast("long")
-        fresh = fresh.withColumn("month", month)
         months = fresh.select("month").distinct()
         kept = (
             self.table()
             .join(F.broadcast(months), "month", "left_semi")
             .join(touched.select("actual_date"), "actual_date", "left_anti")
         )
-        staged_path = fresh_path(self.spark, "daily-refresh")
-        fresh.unionByName(kept.select(*fresh.columns)).write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.root)
+        version = new_version()
+        fresh.unionByName(kept.select(*fresh.columns)).write.partitionBy("month").parquet(
+            f"{self.root}/data/version={version}"
         )
+        written = self.spark.read.schema("month bigint").parquet(f"{self.root}/data/version={version}")
+        written.select("month").distinct().coalesce(1).write.parquet(f"{self.root}/manifest/version={version}")
 
     def public(self) -> DataFrame:
         return self.table().select("actual_date", "total_revenue", "total_units")

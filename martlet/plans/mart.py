@@ -51,7 +51,7 @@ def save_mart(spark: SparkSession, mart: Mart, path: str | None = None) -> Mart:
     path = path or fresh_path(spark, "mart")
 
     def writer(name: str):
-        return lambda: mart[name].write.mode("overwrite").parquet(f"{path}/{name}")
+        return lambda: mart[name].write.parquet(f"{path}/{name}")
 
     in_parallel({name: writer(name) for name in mart})
     return load_mart(spark, path)

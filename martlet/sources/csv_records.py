@@ -161,8 +161,8 @@ IMPORT_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files (no index column) under ``path``."""
-    df.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV files (no index column) into the new folder ``path``."""
+    df.write.options(**EXPORT_OPTIONS).csv(path)
 
 
 def import_csv(spark: SparkSession, path: str, schema) -> DataFrame:
