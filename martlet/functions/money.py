@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from martlet.schemas import MONEY, SUM_MONEY
 
 
+# The largest amount a decimal(12,2) column holds.
+MONEY_LIMIT = 9999999999.99
+
+
 def extended_price(quantity: Column, unit_price: Column) -> Column:
-    """quantity x unit price stored as decimal(12,2); with ANSI on an overflow fails the job."""
-    return (quantity.cast("decimal(20,0)") * unit_price).cast(MONEY)
+    """quantity x unit price stored as decimal(12,2).
+
+    An amount that does not fit fails the job instead of being stored as null
+    or truncated, whatever the session's ANSI setting.
+    """
+    full = quantity.cast("decimal(20,0)") * unit_price
+    fits = F.abs(full) <= F.lit(MONEY_LIMIT).cast("decimal(12,2)")
+    return F.when(full.isNull() | fits, full.cast(MONEY)).otherwise(
+        F.raise_error(F.concat(F.lit("extended price does not fit decimal(12,2): "), full.cast("string")))
+    ).cast(MONEY)
 
 
 def line_amount(quantity: Column, unit_price: Column) -> Column:

@@ -62,3 +62,17 @@ def test_first_per_key_largest(spark):
     df = spark.createDataFrame([(1, None), (1, 3), (1, 2), (2, None)], "g long, v long")
     got = dict(first_per_key(df, ["g"], [F.col("v").isNotNull(), "v"], ["v"], largest=True).collect())
     assert got == {1: 3, 2: None}
+
+
+def test_overflowing_price_fails(spark):
+    import pytest
+
+    from martlet.functions.money import extended_price
+
+    df = spark.createDataFrame([(10, "9999999999.00")], "q long, p string").select(
+        F.col("q"), F.col("p").cast("decimal(12,2)").alias("p"))
+    with pytest.raises(Exception):
+        df.select(extended_price(F.col("q"), F.col("p"))).collect()
+    ok = spark.createDataFrame([(3, "1.50"), (None, "1.00")], "q long, p string").select(
+        extended_price(F.col("q"), F.col("p").cast("decimal(12,2)")).alias("x"))
+    assert [r.x for r in ok.collect()] == [__import__("decimal").Decimal("4.50"), None]
