@@ -474,3 +474,17 @@ def repeat_buyer_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.daily_revenue_forecast(mart(spark, tables_dir))
+
+
+# --- further reports ---------------------------------------------------------------
+
+
+def basket_size_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue by the number of distinct products in the order."""
+    return reports.basket_size_mix(mart(spark, tables_dir))
+
+
+def category_review_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and average rating per product category, from the review CSV records."""
+    reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
+    return reports.category_review_ratings(mart(spark, tables_dir), reviews)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import key_date, key_month, month_index
 from martlet.functions.money import money_sum
+from martlet.operators.first_per_key import first_per_key
 from martlet.operators.numbering import number_rows
 from martlet.plans.mart import MART_SQL, Mart
 from martlet.schemas import SUM_MONEY
@@ -368,6 +369,37 @@ def mart_key_checks(mart: Mart) -> DataFrame:
     return out
 
 
+def basket_size_mix(mart: Mart) -> DataFrame:
+    """Orders and revenue by basket size: the number of distinct products an order holds in the fact."""
+    per_order = mart["fact_order_item"].groupBy("order_id").agg(
+        F.count_distinct("product_key").cast("long").alias("basket_size"),
+        F.sum("extended_price").alias("revenue"),
+    )
+    return per_order.groupBy("basket_size").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
+    )
+
+
+def category_review_ratings(mart: Mart, reviews: DataFrame) -> DataFrame:
+    """Reviews and average rating per product category, each review id counted once.
+
+    ``reviews`` are accepted review records (see ``sources.csv_records``);
+    ratings outside 1..5 are ignored and products not in dim_product drop out.
+    """
+    once = first_per_key(
+        reviews.where(F.col("review_id").isNotNull()),
+        ["review_id"],
+        ["batch_id", "file_name", "line_no"],
+        ["product_id", "rating"],
+    ).where(F.col("rating").between(1, 5))
+    prod = mart["dim_product"].select("product_id", "category_id", "category_name")
+    return once.join(prod, "product_id").groupBy("category_id", "category_name").agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        F.avg("rating").cast("double").alias("avg_rating"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports, over the delivered tables,
 # building the mart with ``MART_SQL``.
 DAILY_REVENUE_SQL = MART_SQL + """
@@ -504,3 +536,11 @@ from fact_order_item f join dim_date d on f.order_date_key = d.date_key
 join dim_product p on f.product_key = p.product_key
 group by 1, 2, 3, 4
 """
+
+BASKET_SIZE_MIX_SQL = MART_SQL + """
+, per_order as (select order_id, count(distinct product_key) as basket_size, sum(extended_price) as revenue
+                from fact_order_item group by 1)
+select cast(basket_size as bigint) as basket_size, cast(count(*) as bigint) as orders,
+       cast(sum(revenue) as decimal(38,2)) as revenue
+from per_order group by 1
+"""

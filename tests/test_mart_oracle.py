@@ -29,6 +29,7 @@ CASES = [
     ("running_daily_revenue", reports.RUNNING_DAILY_REVENUE_SQL),
     ("weekend_revenue_share", reports.WEEKEND_REVENUE_SHARE_SQL),
     ("monthly_revenue_by_category", reports.MONTHLY_REVENUE_BY_CATEGORY_SQL),
+    ("basket_size_mix", reports.BASKET_SIZE_MIX_SQL),
 ]
 
 
@@ -46,3 +47,23 @@ def test_key_checks_clean(spark, data_root, folder):
         if name not in ("date_outside_calendar", "repeated_order_product"):
             assert violations == 0, name
     assert len(checks) == 12
+
+
+def test_category_review_ratings_by_hand(spark, data_root):
+    tables = f"{data_root}/odd"
+    got = {r.category_id: (r.reviews, r.avg_rating) for r in jobs.category_review_ratings(spark, tables).collect()}
+    from martlet.sources import csv_records
+
+    reviews = csv_records.accepted(spark.read.parquet(f"{tables}/landing_files.parquet"), "reviews").collect()
+    first = {}
+    for r in sorted(reviews, key=lambda r: (r.batch_id, r.file_name, r.line_no)):
+        if r.review_id is not None and r.review_id not in first:
+            first[r.review_id] = r
+    cats = {r.product_id: r.category_id for r in jobs.mart(spark, tables)["dim_product"].collect()}
+    want = {}
+    for r in first.values():
+        if r.rating is not None and 1 <= r.rating <= 5 and r.product_id in cats:
+            want.setdefault(cats[r.product_id], []).append(r.rating)
+    assert set(got) == set(want)
+    for c, ratings in want.items():
+        assert got[c][0] == len(ratings) and abs(got[c][1] - sum(ratings) / len(ratings)) < 1e-9
