@@ -52,6 +52,11 @@ class DailySales:
         touched = F.broadcast(
             new.join(cal, new["order_date_key"] == cal["date_key"]).select("date_key", "actual_date")
         )
+        # The touched months (at most the calendar's 120) prune the stored fact's month folders.
+        months_touched = [
+            r["m"] for r in touched.select((F.col("date_key") / 100).cast("long").alias("m")).distinct().collect()
+        ]
+        facts = facts.where(F.col("order_month").isin(months_touched))
         fresh = (
             facts.join(touched, facts["order_date_key"] == touched["date_key"], "left_semi")
             .join(cal, F.col("order_date_key") == cal["date_key"])
