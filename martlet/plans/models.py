@@ -1,7 +1,7 @@
 """Learned scores on the shop's data, trained and applied with Spark ML.
 
 * ``review_rating_model``: star rating from review text (tokens, hashed term
-  frequencies, IDF, multinomial logistic regression), trained on the
+  frequencies, regularised multinomial logistic regression), trained on the
   reviews' own ratings with a held-out share for evaluation.
 * ``repeat_buyer_propensity``: the chance that a customer orders again within
   90 days, from order, payment and wish-list history before a cutoff,
@@ -18,13 +18,12 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.dates import key_date
 from martlet.functions.draws import uniform
 from martlet.functions.money import line_amount
 from martlet.operators.first_per_key import first_per_key
@@ -59,9 +58,10 @@ def review_rating_model(reviews: DataFrame, seed: int = 7) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="review_text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=0.0),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 12),
+            # Strong regularisation: review texts are short and noisy, and a
+            # weakly regularised model overfits them.
+            LogisticRegression(family="multinomial", maxIter=60, regParam=1.0, elasticNetParam=0.0),
         ]
     )
     model = pipeline.fit(data.where(~F.col("held_out")))
