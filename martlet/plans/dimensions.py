@@ -9,7 +9,8 @@ every batch that carries it.
 Each dimension has two forms that give the same table:
 
 * ``*_merge(batch tables, existing, batch, start)`` applies one delivery to a
-  stored dimension (used by the stored, batch-by-batch loads);
+  stored dimension (used by the stored, batch-by-batch loads) and returns the
+  new rows with their count;
 * ``*_all(delivered tables, batches)`` computes the dimension after all
   deliveries in one pass: a row enters with the first batch that offers its
   key, so keys follow the order (entry batch, rank within that batch).
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.first_per_key import first_per_key, nulls_last
-from martlet.operators.numbering import number_rows
+from martlet.operators.numbering import number_rows, number_rows_counted
 from martlet.schemas import columns
 
 PRODUCT_TIES = ["sku", "name", "description", "base_price", "created_at"]
@@ -70,14 +71,14 @@ def dim_product_all(raw: dict[str, DataFrame]) -> DataFrame:
 
 def dim_product_merge(
     tables: dict[str, DataFrame], existing: DataFrame, batch: int, start: int
-) -> DataFrame:
-    """New dim_product rows from one delivery."""
+) -> tuple[DataFrame, int]:
+    """New dim_product rows from one delivery, and how many there are."""
     cand = product_candidates(tables["products"], tables["product_categories"], tables["categories"])
     best = first_per_key(cand, ["product_id"], ["category_id", *PRODUCT_TIES], _PRODUCT_PAYLOAD)
     new = best.join(existing.select("product_id"), "product_id", "left_anti")
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, [F.col("product_id")], "product_key", start=start)
-    return _public(keyed, "dim_product")
+    keyed, count = number_rows_counted(new, [F.col("product_id")], "product_key", start=start)
+    return _public(keyed, "dim_product"), count
 
 
 # --- customers --------------------------------------------------------------
@@ -145,15 +146,15 @@ def dim_customer_all(raw: dict[str, DataFrame]) -> DataFrame:
 
 def dim_customer_merge(
     tables: dict[str, DataFrame], existing: DataFrame, batch: int, start: int
-) -> DataFrame:
-    """New dim_customer rows from one delivery."""
+) -> tuple[DataFrame, int]:
+    """New dim_customer rows from one delivery, and how many there are."""
     cand = customer_candidates(tables["customers"], tables["addresses"])
     best = first_per_key(cand, ["customer_id"], _customer_order(), _CUSTOMER_PAYLOAD)
     # A null id never matches, so left_anti keeps it.
     new = best.join(existing.select("customer_id"), "customer_id", "left_anti")
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, [F.col("customer_id").asc_nulls_last()], "customer_key", start=start)
-    return _public(keyed, "dim_customer")
+    keyed, count = number_rows_counted(new, [F.col("customer_id").asc_nulls_last()], "customer_key", start=start)
+    return _public(keyed, "dim_customer"), count
 
 
 # --- lookups: shippers and order statuses -----------------------------------
@@ -186,12 +187,12 @@ def dim_shipper_all(raw: dict[str, DataFrame], batches: list[int]) -> DataFrame:
 
 def dim_shipper_merge(
     tables: dict[str, DataFrame], existing: DataFrame, batch: int, start: int
-) -> DataFrame:
-    """Shippers whose id is not yet present, duplicates kept."""
+) -> tuple[DataFrame, int]:
+    """Shippers whose id is not yet present, duplicates kept; and how many there are."""
     new = tables["shippers"].join(existing.select("shipper_id").distinct(), "shipper_id", "left_anti")
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, _shipper_order(), "shipper_key", start=start)
-    return _public(keyed, "dim_shipper")
+    keyed, count = number_rows_counted(new, _shipper_order(), "shipper_key", start=start)
+    return _public(keyed, "dim_shipper"), count
 
 
 def _status_order() -> list[Column]:
@@ -206,10 +207,11 @@ def dim_order_status_all(raw: dict[str, DataFrame], batches: list[int]) -> DataF
 
 def dim_order_status_merge(
     tables: dict[str, DataFrame], existing: DataFrame, batch: int, start: int
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
+    """Statuses whose id is not yet present, and how many there are."""
     new = tables["order_statuses"].join(
         existing.select("order_status_id").distinct(), "order_status_id", "left_anti"
     )
     new = new.withColumn("load_batch", F.lit(batch).cast("long"))
-    keyed = number_rows(new, _status_order(), "status_key", start=start)
-    return _public(keyed, "dim_order_status")
+    keyed, count = number_rows_counted(new, _status_order(), "status_key", start=start)
+    return _public(keyed, "dim_order_status"), count

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import date_key
 from martlet.functions.money import extended_price
-from martlet.operators.numbering import number_rows
+from martlet.operators.numbering import number_rows, number_rows_counted
 from martlet.schemas import columns
 
 FACT_ORDER = [
@@ -93,8 +93,8 @@ def fact_merge(
     existing: DataFrame,
     batch: int,
     start: int,
-) -> DataFrame:
-    """New fact rows from one delivery: source pairs not already in the stored fact.
+) -> tuple[DataFrame, int]:
+    """New fact rows from one delivery (source pairs not already in the stored fact), and their count.
 
     Only stored rows of orders that the delivery carries can match, so the
     stored keys are first narrowed by a semi-join on the delivery's order ids
@@ -106,5 +106,5 @@ def fact_merge(
     seen = existing.select("order_id", "product_key").join(orders, "order_id", "left_semi")
     new = src.join(seen, ["order_id", "product_key"], "left_anti")
     new = new.withColumn("batch_id", F.lit(batch).cast("long"))
-    keyed = number_rows(new, [F.col(c) for c in FACT_ORDER], "order_item_key", start=start)
-    return _finish(keyed)
+    keyed, count = number_rows_counted(new, [F.col(c) for c in FACT_ORDER], "order_item_key", start=start)
+    return _finish(keyed), count
