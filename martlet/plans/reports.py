@@ -106,19 +106,34 @@ def category_top_products(mart: Mart, k: int = 3) -> DataFrame:
     )
 
 
-def co_purchased_products(mart: Mart, k: int = 100) -> DataFrame:
-    """The k product pairs found together in the most orders.
-
-    Pairs are formed per order from its distinct products; an order is a small
-    basket, so the work is linear in the number of lines times basket size.
-    """
-    baskets = mart["fact_order_item"].select("order_id", "product_key").distinct()
+def _pair_counts(baskets: DataFrame) -> DataFrame:
     a = baskets.select("order_id", F.col("product_key").alias("product_key_a"))
     b = baskets.select("order_id", F.col("product_key").alias("product_key_b"))
     pairs = a.join(b, "order_id").where(F.col("product_key_a") < F.col("product_key_b"))
-    counts = pairs.groupBy("product_key_a", "product_key_b").agg(
-        F.count(F.lit(1)).cast("long").alias("orders")
-    )
+    return pairs.groupBy("product_key_a", "product_key_b").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+
+
+def co_purchased_products(mart: Mart, k: int = 100, probe: int = 200) -> DataFrame:
+    """The k product pairs found together in the most orders (ties by the two keys).
+
+    A pair's count is at most the order count of either product. Pairs among
+    the ``probe`` products in most orders give exact counts for some real
+    pairs, so the k-th largest of them is a lower bound T on the k-th largest
+    count overall. Every pair that can reach the top k then joins two products
+    in at least T orders: baskets are cut down to those products before pairs
+    are formed, which keeps rarely bought products (the long tail, and most of
+    any huge basket) out of the pairing. The result is exact.
+    """
+    baskets = mart["fact_order_item"].select("order_id", "product_key").distinct()
+    degree = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
+    heavy = [r["product_key"] for r in degree.orderBy(F.desc("n"), "product_key").limit(probe).collect()]
+    spark = baskets.sparkSession
+    heavy_df = F.broadcast(spark.createDataFrame([(x,) for x in heavy], "product_key long"))
+    probe_counts = _pair_counts(baskets.join(heavy_df, "product_key", "left_semi"))
+    kth = probe_counts.orderBy(F.desc("orders")).limit(k).agg(F.min("orders"), F.count(F.lit(1))).first()
+    bound = int(kth[0]) if kth[1] == k else 1
+    eligible = degree.where(F.col("n") >= bound).select("product_key")
+    counts = _pair_counts(baskets.join(eligible, "product_key", "left_semi")).where(F.col("orders") >= bound)
     return counts.orderBy(
         F.col("orders").desc(), F.col("product_key_a"), F.col("product_key_b")
     ).limit(k)

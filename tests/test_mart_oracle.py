@@ -67,3 +67,27 @@ def test_category_review_ratings_by_hand(spark, data_root):
     assert set(got) == set(want)
     for c, ratings in want.items():
         assert got[c][0] == len(ratings) and abs(got[c][1] - sum(ratings) / len(ratings)) < 1e-9
+
+
+def test_co_purchase_pruning_is_exact_with_a_huge_basket(spark):
+    import random
+    from itertools import combinations
+
+    from martlet.plans.mart import Mart
+
+    rnd = random.Random(5)
+    rows = [(1, p) for p in range(1, 400)]  # one order holding 399 products
+    for o in range(2, 3000):
+        for p in rnd.sample(range(1, 60), rnd.randint(1, 5)):
+            rows.append((o, p))
+    fact = spark.createDataFrame(rows, "order_id long, product_key long")
+    got = [tuple(r) for r in reports.co_purchased_products(Mart(fact_order_item=fact), k=100, probe=20).collect()]
+    counts = {}
+    baskets = {}
+    for o, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = sorted(((a, b, c) for (a, b), c in counts.items()), key=lambda t: (-t[2], t[0], t[1]))[:100]
+    assert got == want
