@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from martlet.functions.money import line_amount, mean_half_even
 from martlet.functions.text import clean_payment_method, email_key, status_key
 from martlet.operators.first_per_key import first_per_key, nulls_last
-from martlet.schemas import BATCH_TABLES, LOOKUP_TABLES, MONEY, SUM_MONEY
+from martlet.plans.mart import MART_SQL
+from martlet.schemas import BATCH_TABLES, LOOKUP_TABLES, MONEY, SUM_MONEY, columns
 from martlet.sources.tables import batch_ids
 
 
@@ -800,3 +801,32 @@ ORPHAN_REFERENCES_SQL = " union all ".join(
     from {ct} c left join (select distinct {pc} as v from {pt} where {pc} is not null) p on c.{cc} = p.v"""
     for ct, cc, pt, pc in REFERENCES
 )
+
+COLUMN_NULL_PROFILE_SQL = " union all ".join(
+    f"""select '{t}' as table_name, '{c}' as column_name, count(*) as row_count,
+       count(*) - count({c}) as null_count, count(distinct {c}) as distinct_count from {t}"""
+    for t in PROFILED_TABLES
+    for c in columns(t)
+)
+
+
+def _changes_sql(table: str, dim: str, natural: str, pairs: list[tuple[str, str]]) -> str:
+    parts = " union all ".join(
+        f"select r.{natural} as natural_id, r.batch_id, '{s}' as col from {table} r join {dim} k "
+        f"on r.{natural} = k.{natural} and r.batch_id > k.load_batch where r.{s} is distinct from k.{d}"
+        for s, d in pairs
+    )
+    return (
+        f"select '{table}' as table_name, natural_id, batch_id, list_sort(list(distinct col)) as changed_columns "
+        f"from ({parts}) group by natural_id, batch_id"
+    )
+
+
+IGNORED_SOURCE_CHANGES_SQL = MART_SQL + "select * from (" + _changes_sql(
+    "customers", "dim_customer", "customer_id",
+    [("first_name", "first_name"), ("last_name", "last_name"), ("email", "email"), ("phone", "phone"),
+     ("date_joined", "join_date")],
+) + " union all " + _changes_sql(
+    "products", "dim_product", "product_id",
+    [(c, c) for c in ("sku", "name", "description", "base_price", "created_at")],
+) + ")"

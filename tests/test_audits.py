@@ -24,6 +24,8 @@ CASES = [
     ("column_fallback_price", audits.COLUMN_FALLBACK_PRICE_SQL),
     ("batch_row_counts", audits.BATCH_ROW_COUNTS_SQL),
     ("orphan_references", audits.ORPHAN_REFERENCES_SQL),
+    ("column_null_profile", audits.COLUMN_NULL_PROFILE_SQL),
+    ("ignored_source_changes", audits.IGNORED_SOURCE_CHANGES_SQL),
 ]
 
 
@@ -80,3 +82,28 @@ def test_order_value_quantiles_close(spark, data_root):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             exact = vs[max(0, math.ceil(q * len(vs)) - 1)]
             assert abs(getattr(got[b], col) - exact) <= 0.05 * exact
+
+
+def test_load_batch_counts_and_keeps_absent_tables(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from martlet.sources import landing
+    from martlet.sources.tables import read_tables
+
+    raw = read_tables(spark, f"{data_root}/odd")
+    root = str(tmp_path / "landing")
+    first = {r.table_name: r for r in landing.load_batch(spark, raw, 1, root).collect()}
+    assert len(first) == 13
+    for name, r in first.items():
+        assert r.rows_read == r.rows_loaded + r.rows_rejected, name
+        if name not in ("reviews", "inventory"):
+            assert r.rows_rejected == 0, name
+    assert first["orders"].rows_read == raw["order_headers"].where(F.col("batch_id") == 1).count()
+    # A delivery without wish-list rows keeps the previous wish list.
+    raw2 = dict(raw)
+    raw2["customer_wishlist"] = raw["customer_wishlist"].where(F.lit(False))
+    landing.load_batch(spark, raw2, 2, root)
+    kept = landing.landing_tables(spark, root)["customer_wishlist"]
+    assert kept.count() == raw["customer_wishlist"].where(F.col("batch_id") == 1).count()
+    orders = landing.landing_tables(spark, root)["order_headers"]
+    assert orders.count() == raw["order_headers"].where(F.col("batch_id") == 2).count()
