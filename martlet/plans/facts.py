@@ -42,20 +42,23 @@ def fact_source(
     A dimension row is visible to a line when it was inserted by the line's
     batch or an earlier one (``load_batch <= batch_id``).
     """
-    h = headers.select("order_id", "customer_id", "order_status_id", "shipper_id", "order_date", "batch_id")
-    i = items.select("order_id", "product_id", "quantity", "unit_price", "batch_id")
-    src = h.join(i, ["order_id", "batch_id"])
-
     def attach(df: DataFrame, dim: DataFrame, natural: str, key: str) -> DataFrame:
         d = dim.where(F.col(natural).isNotNull()).select(
             natural, key, F.col("load_batch").alias(f"_{key}_batch")
         )
         return df.join(d, natural).where(F.col(f"_{key}_batch") <= F.col("batch_id"))
 
+    # Customer, shipper and status belong to the order header: resolve them on
+    # the headers (a few times fewer rows than lines) before meeting the lines,
+    # so that only the header join, the product join and the first-batch window
+    # move line-level data.
+    h = headers.select("order_id", "customer_id", "order_status_id", "shipper_id", "order_date", "batch_id")
+    h = attach(h, dims["dim_customer"], "customer_id", "customer_key")
+    h = attach(h, dims["dim_shipper"], "shipper_id", "shipper_key")
+    h = attach(h, dims["dim_order_status"], "order_status_id", "status_key")
+    i = items.select("order_id", "product_id", "quantity", "unit_price", "batch_id")
+    src = h.join(i, ["order_id", "batch_id"])
     src = attach(src, dims["dim_product"], "product_id", "product_key")
-    src = attach(src, dims["dim_customer"], "customer_id", "customer_key")
-    src = attach(src, dims["dim_shipper"], "shipper_id", "shipper_key")
-    src = attach(src, dims["dim_order_status"], "order_status_id", "status_key")
     return src.select(
         "order_id",
         "product_key",
