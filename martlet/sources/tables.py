@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.schemas import BATCH_TABLES, LANDING, LOOKUP_TABLES
+from martlet.schemas import BATCH_TABLES, LANDING
 
 
 class Tables(dict):
@@ -46,14 +46,6 @@ def batch_ids(raw: dict[str, DataFrame], names=BATCH_TABLES) -> list[int]:
     return sorted(r["batch_id"] for r in ids.collect() if r["batch_id"] is not None)
 
 
-def batch_slice(raw: dict[str, DataFrame], batch: int) -> dict[str, DataFrame]:
-    """The tables of one delivery: batch rows of each batch table, lookups whole."""
-    out = {n: raw[n].where(F.col("batch_id") == F.lit(batch)) for n in BATCH_TABLES}
-    for n in LOOKUP_TABLES:
-        out[n] = raw[n]
-    return out
-
-
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast the columns of a landing table, in schema order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING[name].fields])

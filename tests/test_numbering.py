@@ -76,3 +76,20 @@ def test_overflowing_price_fails(spark):
     ok = spark.createDataFrame([(3, "1.50"), (None, "1.00")], "q long, p string").select(
         extended_price(F.col("q"), F.col("p").cast("decimal(12,2)")).alias("x"))
     assert [r.x for r in ok.collect()] == [__import__("decimal").Decimal("4.50"), None]
+
+
+def test_calendar(spark):
+    import datetime as dt
+
+    from martlet.functions.dates import calendar, date_key, key_date
+
+    cal = calendar(spark)
+    assert cal.count() == 3653
+    assert cal.where("is_weekend").count() == 1044
+    rows = {r.actual_date: r for r in cal.collect()}
+    first, sat, new_year = rows[dt.date(2020, 1, 1)], rows[dt.date(2024, 1, 6)], rows[dt.date(2021, 1, 1)]
+    assert first.date_key == 20200101 and rows[dt.date(2029, 12, 31)].date_key == 20291231
+    assert sat.day_name == "Sat" and sat.is_weekend and sat.quarter == 1
+    assert new_year.week == 53 and new_year.year == 2021
+    back = cal.select(key_date(F.col("date_key")).alias("d"), date_key(F.col("actual_date")).alias("k"), "actual_date", "date_key")
+    assert back.where("d != actual_date or k != date_key").count() == 0
