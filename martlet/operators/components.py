@@ -1,11 +1,14 @@
 """Connected components of an undirected graph, as DataFrames.
 
-Labels start as each node's own id; each round a node takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which roughly halves the remaining distance each round.
-Labels are written to the shared working folder every round so lineage stays
-short and a lost executor only repeats one round. The result labels every
-node with the smallest id of its component.
+Edges are rewired towards each component's smallest node by alternating two
+steps until nothing changes: every node links its larger neighbours to its
+smallest one (large star), then its smaller neighbours and itself (small star).
+Components stay intact in every step, and a path shortens by a constant factor
+each time, so the number of passes grows with the logarithm of its length.
+
+Every step is written to the shared working folder, so a lost executor repeats
+one step. The smallest neighbours are joined back from such a table, which lets
+adaptive execution split the rows of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -31,30 +34,44 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for every node id in ``nodes`` (column ``node``); edges are (src, dst)."""
-    spark = nodes.sparkSession
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct()
-    both_path = fresh_path(spark, "cc-edges")
-    both.write.parquet(both_path)
-    both = spark.read.parquet(both_path)
-
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["dst"] == labels["node"]).select(
-            F.col("src").alias("node"), F.col("label")
-        )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        path = fresh_path(spark, "cc-labels")
-        jumped.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels, "node").where(new["label"] != labels["label"]).limit(1).count()
-        labels = new
-        if changed == 0:
+def _written(df: DataFrame) -> DataFrame:
+    path = fresh_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node links its larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = both.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    least = _written(both.groupBy("node").agg(F.least("node", F.min("near")).alias("least")))
+    return both.join(least, "node").where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    least = _written(edges.groupBy("high").agg(F.min("low").alias("least")))
+    smaller = edges.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return smaller.unionByName(least.select("high", F.col("least").alias("low")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component) for every node id in ``nodes`` (column ``node``); edges are (src, dst).
+
+    ``component`` is the smallest node id of the component. Null ids link nothing.
+    """
+    current = _written(
+        edges.where("src != dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
+    )
+    state = None
+    while True:
+        sums = current.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if sums == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = sums
+        current = _written(_small_star(_written(_large_star(current).distinct())).distinct())
+    roots = current.select(F.col("high").alias("node"), F.col("low").alias("_root"))
+    return (
+        nodes.select("node").distinct().join(roots, "node", "left")
+        .select("node", F.coalesce("_root", "node").alias("component"))
+    )
