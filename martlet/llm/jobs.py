@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import (
-    bpe, exact_dedup, html_text, language_id, packing, quality, token_files, toxicity, wordpiece,
+    bpe, exact_dedup, html_text, language_id, near_dedup, packing, quality, token_files, toxicity, wordpiece,
 )
 from martlet.llm.staging import tokenizer_file
 from martlet.session import fresh_path
@@ -88,3 +88,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
