@@ -65,10 +65,12 @@ def test_token_files_roundtrip(spark, odd_docs, texts, tokenizers_dir, tmp_path)
 def test_packing_places_every_token_once(odd_docs, texts, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
+    coded = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
     pieces = packing.pack(packing.cut_documents(odd_docs, path, capacity=64), capacity=64).collect()
+    assert sum(p["length"] for p in pieces) == sum(map(len, coded))
     used = {}
     for p in pieces:
-        ids = [*library.encode(texts[p["doc_id"]] or "", add_special_tokens=False).ids, 1]
+        ids = coded[p["doc_id"]]
         assert bytes(p["ids"]) == packed(ids[p["start"] : p["start"] + p["length"]])
         assert p["start"] == 64 * p["piece"] and (p["length"] == 64 or p["start"] + p["length"] == len(ids))
         used.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
