@@ -10,7 +10,6 @@ star schema.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +29,22 @@ _MARTS: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(tables_dir: str) -> tuple:
-    """Names, sizes and times of the input files, when they are on a local path."""
-    try:
-        entries = sorted(os.scandir(tables_dir), key=lambda e: e.name)
-        return tuple((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in entries)
-    except OSError:
-        return ()
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """What identifies the delivered files: their number, and sums over paths, sizes and times.
+
+    Spark lists the files, so any path it can read is watched for new deliveries.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .load(tables_dir)
+    )
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(mark)).first())
 
 
 def mart(spark: SparkSession, tables_dir: str) -> Mart:
     """The mart after every delivered batch in ``tables_dir``, stored once per process."""
-    key = (working_root(spark), tables_dir.rstrip("/"), _fingerprint(tables_dir))
+    key = (working_root(spark), tables_dir.rstrip("/"), _fingerprint(spark, tables_dir))
     with _LOCK:
         path = _MARTS.get(key)
         if path is None:

@@ -31,14 +31,14 @@ def number_rows_counted(
 
     ``order`` must be a total order up to rows that are equal in every column
     that matters; such rows take consecutive numbers in any order. Rows that
-    tie on the whole order are spread by a random tie-breaker so that a hot
+    tie on the whole order are spread by a hash of the row, the same in every retry, so that a hot
     value cannot pile up in one task.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     tie = "_martlet_tie"
     tagged = (
-        df.withColumn(tie, F.rand(17))
+        df.withColumn(tie, F.xxhash64(*df.columns))
         .repartitionByRange(n, *order, F.col(tie))
         .sortWithinPartitions(*order, F.col(tie))
         .withColumn("_martlet_mid", F.monotonically_increasing_id())

@@ -54,8 +54,8 @@ PARSE_OPTIONS = {
     "nullValue": "\u0000",
 }
 
-_INT_SHAPE = r"^[+-]?[0-9]+(\.0+)?$"
-_DATETIME_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+_INT_SHAPE = r"^[+-]?[0-9]+(\.0+)?\z"
+_DATETIME_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 KEY = ["batch_id", "file_name", "line_no"]
 
 

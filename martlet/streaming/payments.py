@@ -1,55 +1,29 @@
 """Keep each payment's first arrival from a stream of delivered payments.
 
-Payments arrive as files, batch by batch in ascending order. For each
-payment id the stream emits one row, the first it sees: the row from the
-lowest batch, and among that batch's rows for the id the one smallest in
-(order_id, payment_date, amount, payment_method, status), nulls first. Later
-repeats and re-sends are dropped. The seen ids live in the streaming state
-store (checkpointed), so a restart neither re-emits nor forgets an id, and
-the state lookups touch only the ids of each trigger.
+Payments arrive as files. For each payment id the stream keeps the smallest row
+in (batch_id, order_id, payment_date, amount, payment_method, status), nulls
+first: the row of the lowest batch, whatever files and triggers its batch is
+spread over. Spark's state store holds that row per id (checkpointed). When a
+later trigger brings a smaller one, the stream writes the id again; readers of
+the table take the smallest row, so a repeated write after a restart changes
+nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlet.schemas import LANDING
 
 ORDER = ["batch_id", "order_id", "payment_date", "amount", "payment_method", "status"]
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if rows.empty:
-        return
-    best = rows.sort_values(ORDER, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield best
-
-
 def first_arrivals(payments: DataFrame) -> DataFrame:
-    """A streaming DataFrame of each payment id's first arrival."""
-    schema = LANDING["payments"]
-    return (
-        payments.where(F.col("payment_id").isNotNull())
-        .groupBy("payment_id")
-        .applyInPandasWithState(
-            _first_arrival,
-            outputStructType=schema,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    """The first arrival of each payment id, of a stream or a table; null ids are left out."""
+    first = payments.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(F.min(F.struct(*ORDER)).alias("first"))
+    columns = {c: F.col(f"first.{c}") for c in ORDER} | {"payment_id": F.col("payment_id")}
+    return first.select(*[columns[f.name].alias(f.name) for f in LANDING["payments"].fields])
 
 
 def dedup_payments_stream(
@@ -60,16 +34,20 @@ def dedup_payments_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream from payment files at ``source_glob`` into a parquet table at ``sink_dir``."""
+    """Start the stream from payment files at ``source_glob`` into the table at ``sink_dir``."""
     reader = spark.readStream.schema(LANDING["payments"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    out = first_arrivals(reader.parquet(source_glob))
     writer = (
-        out.writeStream.format("parquet")
-        .option("path", sink_dir)
+        first_arrivals(reader.parquet(source_glob))
+        .writeStream.foreachBatch(lambda changed, _: changed.write.mode("append").parquet(sink_dir))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The table that the stream keeps at ``sink_dir``, one row per payment id."""
+    return first_arrivals(spark.read.schema(LANDING["payments"]).parquet(sink_dir))
