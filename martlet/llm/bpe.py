@@ -183,7 +183,7 @@ def encoder(path: str, lexicon: str):
             for parts in split
         ], dtype=object)
 
-    return encode
+    return encode.asNondeterministic()  # else Spark encodes again for every column made from the ids
 
 
 def decoder(path: str):
