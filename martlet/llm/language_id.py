@@ -37,9 +37,11 @@ def sample_training_text(training: DataFrame, docs_per_language: int = SAMPLE_DO
         .select("lang", F.col("first.doc_id").alias("doc_id"))
     )
     each = 4 * DICTIONARY_BYTES // docs_per_language
+    place = 1 + F.pmod(drawn, F.greatest(F.length("text") - each, F.lit(0)) + 1)  # a stretch from anywhere in the text
     rows = (
         training.join(F.broadcast(picked), ["lang", "doc_id"])
-        .select("lang", "doc_id", F.substring("text", 1, each).alias("text")).orderBy("lang", "doc_id").collect()
+        .select("lang", drawn.alias("drawn"), F.substring("text", place.cast("int"), F.lit(each)).alias("text"))
+        .orderBy("lang", "drawn", "text").collect()
     )
     content: dict[str, bytes] = {}
     for row in rows:
