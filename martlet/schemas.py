@@ -113,15 +113,6 @@ MART = {
     ),
 }
 
-MART_KEYS = {
-    "dim_product": ("product_key", "product_id"),
-    "dim_customer": ("customer_key", "customer_id"),
-    "dim_shipper": ("shipper_key", "shipper_id"),
-    "dim_order_status": ("status_key", "order_status_id"),
-    "dim_date": ("date_key", "actual_date"),
-    "fact_order_item": ("order_item_key", "order_id"),
-}
-
 MERGED_TABLES = ("dim_product", "dim_customer", "dim_shipper", "dim_order_status", "fact_order_item")
 
 

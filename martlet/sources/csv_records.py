@@ -1,8 +1,9 @@
-"""Lenient loading of CSV records delivered as text.
+"""Lenient loading of CSV files, and of CSV records delivered as text.
 
-``landing_files`` holds CSV files as dropped, one record per row (a quoted
-field may span lines inside the record). Records are parsed with Spark's own
-CSV parser (``from_csv``) into text fields by position, then converted:
+``read_csv_files`` reads any landing table from files. ``landing_files`` holds
+CSV files as dropped, one record per row (a quoted field may span lines inside
+the record). Both are parsed with Spark's own CSV parser into text fields by
+position, then converted:
 
 * fields bind by position; missing trailing fields are null, extra ones ignored;
 * double quotes may enclose a field, ``""`` inside is a quote;
@@ -10,6 +11,8 @@ CSV parser (``from_csv``) into text fields by position, then converted:
 * an empty unquoted field is null, ``""`` is the empty string;
 * integers: optional sign and digits, or a decimal with only zeros after the
   point (``4.0``), within 64 bits;
+* amounts: optional sign, digits and a decimal part, rounded half up to cents;
+* flags: true/false, t/f, yes/no, y/n or 1/0 in any case;
 * dates and timestamps: ``yyyy-MM-dd`` optionally followed by a space or ``T``
   and ``HH:mm:ss``; a date drops the time, a bare date is midnight.
 
@@ -23,24 +26,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Field layouts of the CSV tables, by position: (column, kind).
+from martlet.schemas import LANDING, MONEY
+
+# Kinds of fields by the type of their landing column.
+_KINDS = {"bigint": "int", "decimal(12,2)": "money", "string": "text", "date": "date", "timestamp_ntz": "timestamp", "boolean": "flag"}
+# Field layouts by position: (column, kind). Files do not hold the batch they came with.
 CSV_LAYOUTS = {
-    "reviews": [
-        ("review_id", "int"),
-        ("product_id", "int"),
-        ("customer_id", "int"),
-        ("rating", "int"),
-        ("review_text", "text"),
-        ("review_date", "date"),
-    ],
-    "inventory": [
-        ("inventory_id", "int"),
-        ("product_id", "int"),
-        ("quantity_available", "int"),
-        ("reorder_level", "int"),
-        ("last_updated", "timestamp"),
-    ],
+    table: [(f.name, _KINDS[f.dataType.simpleString()]) for f in schema.fields if f.name != "batch_id"]
+    for table, schema in LANDING.items()
 }
+RECORD_TABLES = ("reviews", "inventory")  # those that ``landing_files`` holds
 
 # Parser options: quote and escape are both the double quote; an empty
 # unquoted field is null while a quoted "" stays the empty string (the null
@@ -55,6 +50,7 @@ PARSE_OPTIONS = {
 }
 
 _INT_SHAPE = r"^[+-]?[0-9]+(\.0+)?\z"
+_MONEY_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _DATETIME_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 KEY = ["batch_id", "file_name", "line_no"]
 
@@ -65,6 +61,17 @@ def to_long(s: Column) -> Column:
     return F.when(s.rlike(_INT_SHAPE), digits.try_cast("long"))
 
 
+def to_money(s: Column) -> Column:
+    """Decimal text to an amount in cents; null when it is no number or too large."""
+    return F.when(s.rlike(_MONEY_SHAPE), s.try_cast(MONEY))
+
+
+def to_flag(s: Column) -> Column:
+    """Truth words to a boolean; null for any other text."""
+    word = F.lower(s)
+    return F.when(word.isin("true", "t", "yes", "y", "1"), True).when(word.isin("false", "f", "no", "n", "0"), False)
+
+
 def _parts(s: Column) -> list[Column]:
     return [F.regexp_extract(s, _DATETIME_SHAPE, i) for i in (1, 2, 3, 5, 6, 7)]
 
@@ -98,27 +105,32 @@ def to_timestamp_ntz(s: Column) -> Column:
     return F.when(_valid_datetime(s), value)
 
 
-_CONVERT = {"int": to_long, "date": to_date, "timestamp": to_timestamp_ntz, "text": lambda s: s}
+_CONVERT = {
+    "int": to_long, "money": to_money, "flag": to_flag, "date": to_date, "timestamp": to_timestamp_ntz, "text": lambda s: s,
+}
+
+
+def _text_schema(table: str) -> str:
+    return ", ".join(f"f{i} string" for i in range(len(CSV_LAYOUTS[table])))
+
+
+def _converted(table: str, prefix: str = "") -> list[Column]:
+    """The typed fields of ``table``, and ``_rejected_field``: the first that failed conversion."""
+    typed, failures = [], []
+    for i, (name, kind) in enumerate(CSV_LAYOUTS[table]):
+        text = F.col(f"{prefix}f{i}")
+        value = _CONVERT[kind](text)
+        typed.append(value.alias(name))
+        failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
+    return [*typed, F.coalesce(*failures).alias("_rejected_field")]
 
 
 def parse_records(records: DataFrame, table: str) -> DataFrame:
     """Typed fields of one CSV table's records, with ``_rejected_field`` naming the
     first field that failed conversion (null when the record is accepted)."""
-    layout = CSV_LAYOUTS[table]
-    schema = ", ".join(f"f{i} string" for i in range(len(layout)))
     rows = records.where((F.col("table_name") == table) & (F.col("line_no") != 1))
-    parsed = rows.withColumn("_f", F.from_csv(F.col("line"), schema, PARSE_OPTIONS))
-    typed = [
-        _CONVERT[kind](F.col(f"_f.f{i}")).alias(name) for i, (name, kind) in enumerate(layout)
-    ]
-    failed = None
-    for i, (name, kind) in enumerate(layout):
-        raw_text = F.col(f"_f.f{i}")
-        bad = raw_text.isNotNull() & _CONVERT[kind](raw_text).isNull()
-        failed = F.when(bad, F.lit(name)) if failed is None else failed.when(bad, F.lit(name))
-    return parsed.select(
-        *KEY, "table_name", "line", *typed, failed.alias("_rejected_field")
-    )
+    parsed = rows.withColumn("_f", F.from_csv(F.col("line"), _text_schema(table), PARSE_OPTIONS))
+    return parsed.select(*KEY, "table_name", "line", *_converted(table, "_f."))
 
 
 def accepted(records: DataFrame, table: str) -> DataFrame:
@@ -127,7 +139,7 @@ def accepted(records: DataFrame, table: str) -> DataFrame:
     return parse_records(records, table).where(F.col("_rejected_field").isNull()).select(*KEY, *cols)
 
 
-def rejected(records: DataFrame, tables=tuple(CSV_LAYOUTS)) -> DataFrame:
+def rejected(records: DataFrame, tables=RECORD_TABLES) -> DataFrame:
     """Records that fail conversion, exactly as stored, with the first failing field as reason."""
     out = None
     for t in tables:
@@ -140,6 +152,20 @@ def rejected(records: DataFrame, tables=tuple(CSV_LAYOUTS)) -> DataFrame:
 
 # --- files on disk --------------------------------------------------------------------
 
+
+def read_csv_files(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """Headed CSV files of a landing table, bound by position: its typed columns,
+    ``file_name``, ``line`` (the fields as read) and ``_rejected_field``.
+
+    Fields may hold line breaks, so one task reads a whole file. Where they do
+    not, ``multiline=False`` lets several tasks share a large file.
+    """
+    options = {**PARSE_OPTIONS, "header": "true", "multiLine": str(multiline).lower()}
+    rows = spark.read.schema(_text_schema(table)).options(**options).csv(path)
+    fields = F.to_csv(F.struct(*rows.columns), {"escape": '"'})
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), fields.alias("line"), *_converted(table))
+
+
 # Writer and reader options for headed CSV that keeps every value as it is:
 # no trimming, RFC 4180 quoting, quoted "" for empty strings, bare empty for null.
 EXPORT_OPTIONS = {

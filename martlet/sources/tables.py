@@ -29,10 +29,6 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
 def batch_ids(raw: dict[str, DataFrame], names=BATCH_TABLES) -> list[int]:
     """Sorted ids of the delivered batches.
 
