@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
-from martlet.plans import audits, identity, models, reports, stock
+from martlet.plans import audits, dimensions, identity, models, reports, stock
 from martlet.plans.daily import DailySales
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
 from martlet.plans.store import MartStore, apply_batches, batch_tables
-from martlet.schemas import LANDING
+from martlet.schemas import LANDING, columns
 from martlet.session import fresh_path, working_root
 from martlet.sources import csv_records, landing
 from martlet.sources.tables import batch_ids, read_tables
@@ -58,19 +58,21 @@ def mart(spark: SparkSession, tables_dir: str) -> Mart:
 
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart(spark, tables_dir).public("dim_product")
+    return dimensions.dim_product_all(_raw(spark, tables_dir)).select(*columns("dim_product"))
 
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart(spark, tables_dir).public("dim_customer")
+    return dimensions.dim_customer_all(_raw(spark, tables_dir)).select(*columns("dim_customer"))
 
 
 def build_dim_shipper(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart(spark, tables_dir).public("dim_shipper")
+    raw = _raw(spark, tables_dir)
+    return dimensions.dim_shipper_all(raw, batch_ids(raw)).select(*columns("dim_shipper"))
 
 
 def build_dim_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart(spark, tables_dir).public("dim_order_status")
+    raw = _raw(spark, tables_dir)
+    return dimensions.dim_order_status_all(raw, batch_ids(raw)).select(*columns("dim_order_status"))
 
 
 def build_fact_order_item(spark: SparkSession, tables_dir: str) -> DataFrame:

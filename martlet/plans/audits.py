@@ -396,9 +396,13 @@ REFERENCES = [
 
 def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
     """Per reference: child rows, null references and references to no parent row (any batch)."""
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
     frames = []
     for ct, cc, pt, pc in REFERENCES:
-        child = raw[ct].select(F.col(cc).alias("v"))
+        child = raw[ct].groupBy(F.col(cc).alias("v")).agg(F.count(F.lit(1)).alias("n"))  # a hot key joins as one row
         parent = (
             raw[pt].where(F.col(pc).isNotNull()).select(F.col(pc).alias("v")).distinct()
             .withColumn("_hit", F.lit(True))
@@ -406,9 +410,9 @@ def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
         j = child.join(parent, "v", "left")
         frames.append(
             j.agg(
-                F.count(F.lit(1)).cast("long").alias("child_rows"),
-                F.count(F.when(F.col("v").isNull(), 1)).cast("long").alias("null_rows"),
-                F.count(F.when(F.col("v").isNotNull() & F.col("_hit").isNull(), 1)).cast("long").alias("orphan_rows"),
+                rows(F.lit(True)).alias("child_rows"),
+                rows(F.col("v").isNull()).alias("null_rows"),
+                rows(F.col("v").isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
             ).select(
                 F.lit(f"{ct}.{cc}").alias("child"),
                 F.lit(f"{pt}.{pc}").alias("parent"),
@@ -427,8 +431,14 @@ def column_null_profile(raw: dict[str, DataFrame], names=PROFILED_TABLES) -> Dat
     """Rows, nulls and exact distinct non-null values for every column of the typed tables.
 
     Each table is unpivoted to (column, value as text) and counted in two
-    grouped aggregations, so no per-column distinct pass is needed.
+    grouped aggregations, so no per-column distinct pass is needed. Long texts
+    are counted by their SHA-256 digest, which keeps the shuffle small.
     """
+
+    def value(column: str) -> Column:
+        text = F.col(column).cast("string")
+        return F.when(F.length(text) > 64, F.sha2(text.cast("binary"), 256)).otherwise(text)
+
     cells = []
     for name in names:
         df = raw[name]
@@ -438,7 +448,7 @@ def column_null_profile(raw: dict[str, DataFrame], names=PROFILED_TABLES) -> Dat
                 F.explode(
                     F.array(
                         *[
-                            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+                            F.struct(F.lit(c).alias("column_name"), value(c).alias("v"))
                             for c in df.columns
                         ]
                     )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import key_date, key_month, month_index
 from martlet.functions.money import money_sum
 from martlet.operators.first_per_key import first_per_key
-from martlet.operators.numbering import number_rows
+from martlet.operators.numbering import number_rows_counted
 from martlet.plans.mart import MART_SQL, Mart
 from martlet.schemas import SUM_MONEY
+from martlet.session import fresh_path
 
 def _dated(mart: Mart) -> DataFrame:
     """Fact rows joined to the calendar; rows without a calendar day drop out.
@@ -237,29 +238,15 @@ def rfm_segments(mart: Mart, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
     per = per.withColumn(
         "recency_days", F.datediff(F.lit(as_of), key_date(F.col("last_key"))).cast("long")
     ).drop("last_key")
-    n = per.count()
-    if n == 0:
-        return per.select(
-            "customer_key", "recency_days", "frequency", "monetary",
-            *[F.lit(None).cast("int").alias(s) for s in ("r_score", "f_score", "m_score")],
-        )
-
-    def score(df: DataFrame, order: list, name: str) -> DataFrame:
-        pos = number_rows(df, order + [F.col("customer_key")], "_pos")
-        return pos.select(
-            "customer_key",
-            (F.floor(F.lit(5) * (F.col("_pos") - 1) / F.lit(n)) + 1).cast("int").alias(name),
-        )
-
-    r = score(per, [F.col("recency_days").desc()], "r_score")
-    fr = score(per, [F.col("frequency").asc()], "f_score")
-    m = score(per, [F.col("monetary").asc()], "m_score")
-    return (
-        per.join(r, "customer_key")
-        .join(fr, "customer_key")
-        .join(m, "customer_key")
-        .select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
-    )
+    path = fresh_path(per.sparkSession, "customer-measures")
+    per.write.parquet(path)  # numbering reads its input more than once
+    scored = per.sparkSession.read.schema(per.schema).parquet(path)
+    for name, order in (
+        ("r_score", F.col("recency_days").desc()), ("f_score", F.col("frequency").asc()), ("m_score", F.col("monetary").asc()),
+    ):
+        scored, n = number_rows_counted(scored, [order, F.col("customer_key")], name)
+        scored = scored.withColumn(name, (F.floor(5 * (F.col(name) - 1) / F.lit(max(n, 1))) + 1).cast("int"))
+    return scored.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 def revenue_by_state(mart: Mart) -> DataFrame:
@@ -356,8 +343,9 @@ def mart_key_checks(mart: Mart) -> DataFrame:
 
     def missing(table: str, key: str, name: str) -> DataFrame:
         keys = mart[table].select(F.col(key).alias("_k")).distinct()
-        miss = f.join(keys, f[key] == keys["_k"], "left_anti")
-        return miss.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+        used = f.groupBy(key).agg(F.count(F.lit(1)).alias("n"))  # a hot key joins as one row
+        miss = used.join(keys, used[key] == keys["_k"], "left_anti")
+        return miss.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         )
 
