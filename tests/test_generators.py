@@ -1,10 +1,14 @@
 """Seeded generators and fault injection: exact laws, repeatability, distributions."""
 
+import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
+from martlet.plans.stock import product_rating_summary
+from martlet.sources.tables import read_tables
 from tests.helpers import rows_of
 
 
@@ -126,3 +130,59 @@ def test_foreign_keys_exist_and_spread(spark):
     assert out.count() == 100000
     buckets = Counter((r[0] - 1) // 100 for r in out.select("customer_id").collect())
     assert all(0.09 <= buckets[b] / 100000 <= 0.11 for b in range(10))
+
+
+def test_ids_continue_from_the_largest(spark):
+    new = spark.createDataFrame([(30,), (10,), (20,)], "order_id long")
+    old = spark.createDataFrame([(7,), (None,), (41,)], "payment_id long")
+    out = sampling.continue_ids(new, old, "payment_id", ["order_id"])
+    assert {r["order_id"]: r["payment_id"] for r in out.collect()} == {10: 42, 20: 43, 30: 44}
+    first = sampling.continue_ids(new, old.limit(0), "payment_id", ["order_id"])
+    assert sorted(r["payment_id"] for r in first.collect()) == [1, 2, 3]
+
+
+def test_payments_cover_their_orders(spark):
+    day = dt.date(2024, 3, 1)
+    orders = spark.createDataFrame([(5, day), (5, dt.date(2024, 3, 9)), (6, day), (None, day)], "order_id long, order_date date")
+    items = spark.createDataFrame(
+        [(5, 2, Decimal("1.50")), (5, 1, Decimal("0.25"))], "order_id long, quantity long, unit_price decimal(12,2)"
+    )
+    paid = spark.createDataFrame([(9,)], "payment_id long")
+    out = {r["order_id"]: r for r in sampling.derive_payments(orders, items, paid, 1, 3).collect()}
+    assert sorted(out) == [5, 6]
+    assert (out[5]["payment_id"], out[5]["amount"], out[6]["payment_id"], out[6]["amount"]) == (10, Decimal("3.25"), 11, None)
+    assert all(0 <= (r["payment_date"] - day).days <= 1 and r["payment_method"] in sampling.CARD_METHODS for r in out.values())
+
+
+def test_new_orders_fit_the_old_tables(spark, data_root):
+    raw = read_tables(spark, f"{data_root}/sf0.001")
+    as_of = dt.date(2026, 6, 30)
+    new = sampling.extend_orders(raw, 50, as_of, 5)
+    headers = new["order_headers"].collect()
+    top = raw["order_headers"].agg(F.max("order_id"), F.max("batch_id")).first()
+    assert sorted(r["order_id"] for r in headers) == [top[0] + i for i in range(1, 51)]
+    assert {r["batch_id"] for r in headers} == {top[1] + 1}
+    assert all(0 <= (as_of - r["order_date"]).days <= 365 for r in headers)
+    totals, lines = {}, {}
+    for r in new["order_items"].collect():
+        totals[r["order_id"]] = totals.get(r["order_id"], 0) + r["quantity"] * r["unit_price"]
+        lines[r["order_id"]] = lines.get(r["order_id"], 0) + 1
+    assert {r["order_id"]: r["total_amount"] for r in headers} == totals
+    assert {r["order_id"]: r["amount"] for r in new["payments"].collect()} == totals
+    assert set(lines.values()) <= {1, 2, 3, 4, 5}
+
+
+def test_injected_values_hit_their_share(spark):
+    df = spark.range(4000).select("id", F.lit("old").alias("v"))
+    out = faults.inject_values(df, "v", ["yes", "no"], 0.25, 3)
+    found = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
+    assert set(found) == {"old", "yes", "no"}
+    assert abs(found["old"] - 3000) < 150 and abs(found["yes"] - found["no"]) < 150
+
+
+def test_each_review_counts_once(spark):
+    rows = [(1, 7, 5, 1), (1, 7, 1, 2), (2, 7, 2, 1), (3, 7, 9, 1), (4, None, 4, 1), (None, 7, 4, 1), (5, 8, 4, 1)]
+    reviews = spark.createDataFrame(rows, "review_id long, product_id long, rating long, batch_id long")
+    reviews = reviews.withColumns({"file_name": F.lit("f"), "line_no": F.lit(2)})
+    got = {tuple(r) for r in product_rating_summary(reviews).collect()}
+    assert got == {(7, 2, 3.5, 1, 1), (8, 1, 4.0, 0, 1)}
