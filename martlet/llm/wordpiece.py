@@ -5,7 +5,11 @@ link leads to the state of the text that remains after the longest pieces have
 been split off, and a count beside the link says how many those were. One pass
 over the letters of a word therefore gives its number of pieces.
 
-Text is lower-cased and split as the tokenizer file splits it. Null and empty
+Many pieces are valid only at the end of a word. A mark before the last byte of
+these pieces, and of every word, keeps them from matching elsewhere.
+
+Text is normalised and split as the tokenizer file does it; texts with other
+characters than Latin ones are split by the tokenizers library. Null and empty
 texts have no words and no tokens.
 """
 
@@ -19,9 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.words import BARE
+from martlet.llm.words import BARE, SETTLED
 
 WORD_END = "</w>"
+LAST = b"\xff"  # stands before a word's last byte; UTF-8 has no such byte
 
 
 class PieceCounter:
@@ -70,6 +75,11 @@ class PieceCounter:
         return total
 
 
+def ended(word: bytes) -> bytes:
+    """``word`` with its last byte marked."""
+    return word[:-1] + LAST + word[-1:]
+
+
 @lru_cache(maxsize=1)
 def _counter(path: str):
     from martlet.llm.bpe import byte_letters
@@ -77,8 +87,28 @@ def _counter(path: str):
     with open(path, encoding="utf-8") as f:
         vocab = json.load(f)["model"]["vocab"]
     byte_of = {c: b for b, c in enumerate(byte_letters())}
-    counter = PieceCounter({bytes(byte_of[c] for c in token.removesuffix(WORD_END)) for token in vocab} - {b""})
-    return lru_cache(maxsize=500_000)(lambda word: counter.count(word.encode()))
+    pieces = {ended(bytes([b])) for b in range(256)}
+    for token in vocab:
+        piece = bytes(byte_of[c] for c in token.removesuffix(WORD_END))
+        pieces.add(ended(piece) if token.endswith(WORD_END) else piece)
+    counter = PieceCounter(pieces - {b""})
+    return lru_cache(maxsize=500_000)(lambda word: counter.count(ended(word.encode())))
+
+
+@lru_cache(maxsize=1)
+def _library(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def split_words(text: str | None, path: str) -> list[str]:
+    """The words of ``text`` that the tokenizer file at ``path`` would merge on their own."""
+    if SETTLED.fullmatch(text or ""):
+        return BARE.findall((text or "").lower())
+    library = _library(path)
+    clean = library.normalizer.normalize_str(text)
+    return [clean[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(clean)]
 
 
 def count_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -87,7 +117,7 @@ def count_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     @F.pandas_udf("n_words long, n_tokens long")
     def count(texts: pd.Series) -> pd.DataFrame:
         pieces = _counter(path)
-        words = [BARE.findall((t or "").lower()) for t in texts]
+        words = [split_words(t, path) for t in texts]
         return pd.DataFrame({"n_words": map(len, words), "n_tokens": (sum(map(pieces, w)) for w in words)}, dtype="int64")
 
     return docs.withColumn("_counts", count(F.col(text))).select(

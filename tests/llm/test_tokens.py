@@ -131,3 +131,26 @@ def test_word_piece_counts_of_odd_texts(odd_docs, tokenizers_dir):
     rows = wordpiece.count_pieces(odd_docs, os.path.join(tokenizers_dir, "word_bpe_49k.json")).orderBy("doc_id").collect()
     assert [(r["n_words"], r["n_tokens"]) for r in rows[:5]] == [(0, 0), (0, 0), (0, 0), (1, 1), (4, 4)]
     assert all(r["n_tokens"] >= r["n_words"] for r in rows)
+
+
+def test_word_pieces_of_any_script_keep_word_ends(spark, tokenizers_dir):
+    """Greedy search over the vocabulary's own symbols, in the words the library splits."""
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    vocab = library.get_vocab()
+
+    def greedy(word):
+        count, at = 0, 0
+        while at < len(word):
+            ends = (k for k in range(len(word), at, -1) if word[at:k] + ("</w>" if k == len(word) else "") in vocab)
+            at, count = next(ends), count + 1
+        return count
+
+    made_up = [
+        "theing ofand unworthiness, overtheworld!", "Привет, мир! Хорошо.", "猫が座った。犬も\u3000走った", "naïve cafe\u0301s ＴＨＥ",
+        " ".join(a + b for a in ("the", "ing", "over", "kar", "str") for b in ("and", "er", "tion", "zq", "lichen")),
+    ]
+    rows = wordpiece.count_pieces(spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string"), path).collect()
+    for row in rows:
+        words = [w for w, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(row["text"]))]
+        assert (row["n_words"], row["n_tokens"]) == (len(words), sum(map(greedy, words))), row["text"]
