@@ -1,13 +1,10 @@
 """Near duplicates: documents whose sets of word shingles overlap by a given Jaccard similarity.
 
-The join searches inverted lists of shingles for documents that occur in enough
-of them. Two sets of sizes n and m need an overlap of T = s / (1 + s) * (n + m).
-As in DivideSkip, a document's lists are divided by length: its rarest shingles
-have short lists, which are merged, and all others have long lists, which are
-only probed. The short part is as small as it can be without losing a pair: one
-shingle more than may be missing from a similar set. Who meets there, at places
-from which T can still be reached, is a candidate; the candidates' long lists
-are then probed by binary search for the exact overlap.
+Two sets of sizes n and m need an overlap of T = s / (1 + s) * (n + m). A prefix
+filter finds candidates: documents are joined on their rarest shingles, one more
+than may be missing from a similar set, so no pair is lost. Who meets there, at
+places from which T can still be reached, is a candidate; the candidates' whole
+sets are then intersected for the exact overlap.
 
 Equal sets are one class and take part once. Groups of near copies stay linear:
 each document is first compared with one leader of its lists, and only
