@@ -11,6 +11,7 @@ corpus's own labelled documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.llm import exact_dedup, jobs, language_id, near_dedup, quality
 from martlet.llm.staging import staged
@@ -30,16 +31,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return quality.judge(docs, quality.fit_quality(docs, labels)).where("kept").select(COLUMNS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row, written so that it stays the same; document ids may repeat or be null."""
+    return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal text."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    docs = numbered(docs)
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    kept = exact_dedup.exact_duplicates(docs.select(own.alias("doc_id"), "text")).where("kept").select("doc_id.row")
+    return docs.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    docs = numbered(docs)
+    groups = near_dedup.near_duplicates(docs.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(docs.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
+    return docs.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
