@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import (
-    bpe, exact_dedup, html_text, language_id, near_dedup, packing, quality, token_files, toxicity, wordpiece,
+    bpe, exact_dedup, html_text, language_id, language_model, near_dedup, packing, quality, token_files, toxicity, wordpiece,
 )
 from martlet.llm.staging import tokenizer_file
 from martlet.session import fresh_path
@@ -93,3 +93,12 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near duplicates that every document belongs to."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a model learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = language_model.score_documents(docs, _id_checksum(10) != 0)
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
