@@ -2,8 +2,8 @@
 
 The corpus' most frequent words are merged once and compiled into a lexicon
 (see ``lexicon``) that Spark ships to every executor. Tasks look words up
-there and merge only the words it lacks, by the tokenizer's merge ranks, so
-the size of the lexicon changes the speed and never the ids.
+there and merge only the words it lacks, by the tokenizer's own model, so the
+size of the lexicon changes the speed and never the ids.
 
 Ids are kept packed, four little-endian bytes each. Null text counts as empty
 and has no ids. The text of a special token becomes that token's id, as the
@@ -12,11 +12,9 @@ tokenizers library does by default.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
-import struct
 import tempfile
 import uuid
 from collections import Counter
@@ -31,36 +29,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.lexicon import Lexicon, compile_lexicon
-from martlet.llm.words import SETTLED, SPACED
+from martlet.llm.tokens import MergedWords
+from martlet.llm.words import SETTLED, SPACED, byte_letters
 
 FREQUENT_WORDS = 65_536
-SHORT_WORD = 32
-NEVER = 1 << 40
+LONGEST_WORD = 64  # bytes; longer words stay out of the lexicon, whose words pass through Spark's driver
+SLICE_CHARS = 1 << 20  # texts are encoded together up to this size
 
 
 class Bpe:
     """Vocabulary, merges and word splitting of one byte-level BPE tokenizer file."""
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        vocab = spec["model"]["vocab"]
-        self.path = path
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         byte_of = {c: b for b, c in enumerate(byte_letters())}
-        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
+        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
         self.bytes |= {i: text.encode() for text, i in self.special.items()}
-        self.first = [vocab[c] for c in byte_letters()]
-        self.merges = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(spec["model"]["merges"])}
-        self.merged = [vocab[a + b] for a, b in spec["model"]["merges"]]
-
-    @property
-    @lru_cache(maxsize=1)
-    def library(self):
-        from tokenizers import Tokenizer
-
-        return Tokenizer.from_file(self.path)
+        self.library = Tokenizer.from_file(path)
+        self.merged = MergedWords(self.library.model)
 
     def parts(self, text: str) -> Iterator[tuple[str, int | None]]:
         """Stretches of ordinary text, and special tokens with their id."""
@@ -77,44 +68,19 @@ class Bpe:
             return SPACED.findall(text)
         return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: the pair of lowest rank merges first, the leftmost of equals."""
-        ids, rank_of = [self.first[b] for b in word], self.merges.get
-        if len(ids) > SHORT_WORD:
-            return self._merge_long(ids)
-        while len(ids) > 1:
-            ranks = [rank_of(pair, NEVER) for pair in zip(ids, ids[1:])]
-            if (rank := min(ranks)) == NEVER:
-                break
-            i = ranks.index(rank)
-            ids[i : i + 2] = [self.merged[rank]]
-        return ids
-
-    def _merge_long(self, ids: list[int | None]) -> list[int]:
-        """The same with a queue of pairs, in n log n steps for long unbroken text."""
-        after, before, rank_of = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1)), self.merges.get
-        queue = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair, NEVER)) < NEVER]
-        heapq.heapify(queue)
-        while queue:
-            rank, i = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] is None or j >= len(ids) or rank_of((ids[i], ids[j])) != rank:
-                continue  # one of the two has merged with another meanwhile
-            ids[i], ids[j] = self.merged[rank], None
-            after[i] = k = after[j]
-            if k < len(ids):
-                before[k] = i
-            for left, right in ((before[i], i), (i, k)):
-                if left >= 0 and right < len(ids) and (new := rank_of((ids[left], ids[right]), NEVER)) < NEVER:
-                    heapq.heappush(queue, (new, left))
-        return [i for i in ids if i is not None]
-
-
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+    def encode(self, texts: list[str | None], lexicon: Lexicon) -> list[bytes]:
+        """Packed ids of a few ``texts`` at a time."""
+        split = [[(self.words(part) if s is None else [], s) for part, s in self.parts(text or "")] for text in texts]
+        distinct = list({w for parts in split for words, _ in parts for w in words})
+        found = {
+            w: lexicon.outputs(rank).astype("<u4").tobytes() if rank >= 0 else self.merged[w]
+            for w, rank in zip(distinct, lexicon.ranks([w.encode() for w in distinct]).tolist())
+        }
+        self.merged.forget()
+        return [
+            b"".join(b"".join(map(found.__getitem__, words)) if s is None else s.to_bytes(4, "little") for words, s in parts)
+            for parts in split
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -122,66 +88,58 @@ def load(path: str) -> Bpe:
     return Bpe(path)
 
 
-@lru_cache(maxsize=1)
-def _merger(path: str):
-    """Packed ids of a word outside the lexicon; a task meets most such words again."""
-    bpe = load(path)
-    return lru_cache(maxsize=200_000)(lambda word: struct.pack(f"<{len(ids := bpe.merge(word))}I", *ids))
-
-
 @lru_cache(maxsize=2)
 def _lexicon(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
 
 
 def word_counts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """(word binary, n) over all texts, counted per batch before the shuffle."""
+    """(word, n) over all texts, counted per batch before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
         for batch in batches:
             seen: Counter = Counter()
-            for value in batch.column(0).to_pylist():
-                for part, special in bpe.parts(value or ""):
+            for value in batch.column(0):
+                for part, special in bpe.parts(value.as_py() or ""):
                     if special is None:
                         seen.update(bpe.words(part))
-            yield pa.RecordBatch.from_pydict({"word": [w.encode() for w in seen], "n": list(seen.values())}, schema)
+            yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())}, schema)
 
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
-    return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
+    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def ship_lexicon(docs: DataFrame, path: str, text: str = "text", size: int = FREQUENT_WORDS) -> str:
     """Compile the ``size`` most frequent words and give the file to all executors; its name."""
-    top = word_counts(docs, path, text).orderBy(F.desc("n"), "word").limit(size).collect()
-    bpe, name = load(path), f"lexicon-{uuid.uuid4().hex}.npy"
+    short = word_counts(docs, path, text).where(F.octet_length("word") <= LONGEST_WORD)
+    top = short.orderBy(F.desc("n"), "word").limit(size).collect()
+    merged, name = load(path).merged, f"lexicon-{uuid.uuid4().hex}.npy"
     file = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
-    compile_lexicon({bytes(r["word"]): bpe.merge(bytes(r["word"])) for r in top}, file)
+    compile_lexicon({r["word"].encode(): np.frombuffer(merged[r["word"]], "<u4").tolist() for r in top}, file)
     docs.sparkSession.sparkContext.addFile(file)
     return name
 
 
+def slices(texts: list[str | None], size: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+    """``texts`` in order, as few at a time as hold about ``size`` characters."""
+    some, held = [], 0
+    for text in texts:
+        some.append(text)
+        held += len(text or "")
+        if held >= size:
+            yield some
+            some, held = [], 0
+    yield some
+
+
 def encoder(path: str, lexicon: str):
     """A column function from text to packed ids."""
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        bpe, known, merge = load(path), _lexicon(lexicon), _merger(path)
-        split = [[(w, s) for w, s in bpe.parts(t or "")] for t in texts]
-        split = [[(bpe.words(part) if s is None else [part], s) for part, s in parts] for parts in split]
-        distinct = list({w for parts in split for words, s in parts if s is None for w in words})
-        raw = [w.encode() for w in distinct]
-        packed = {
-            w: known.outputs(rank).astype("<u4").tobytes() if rank >= 0 else merge(b)
-            for w, b, rank in zip(distinct, raw, known.ranks(raw).tolist())
-        }
-        return pd.Series([
-            b"".join(
-                b"".join(map(packed.__getitem__, words)) if s is None else s.to_bytes(4, "little")
-                for words, s in parts
-            )
-            for parts in split
-        ], dtype=object)
+        bpe, known = load(path), _lexicon(lexicon)
+        return pd.Series([ids for some in slices(texts.tolist()) for ids in bpe.encode(some, known)], dtype=object)
 
     return encode.asNondeterministic()  # else Spark encodes again for every column made from the ids
 

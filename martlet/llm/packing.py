@@ -33,8 +33,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
         tokens, end = word_tokens(tokenizer), int(end_id).to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text").to_pylist())):
-                ids += end
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = tokens.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, part))

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, block, place = word_tokens(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            packed = tokens.encode(batch.column("text").to_pylist())
+            packed = [tokens.encode(text.as_py()) for text in batch.column("text")]
             end = int(end_id).to_bytes(4, "little")
             sizes = [len(ids) // 4 + 1 for ids in packed]
             places = [place, *accumulate(sizes, initial=place)][1:]
@@ -82,8 +81,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def packed_ids(column: str):
     """A column of id arrays as little-endian unsigned 32-bit integers."""
 
-    @F.pandas_udf("binary")
-    def pack(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: np.asarray(x, "<u4").tobytes())
+    @F.arrow_udf("binary")
+    def pack(ids: pa.Array) -> pa.Array:
+        ends = (4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())).astype(np.int32)
+        values = np.ascontiguousarray(ids.flatten().to_numpy(zero_copy_only=False), "<i4")
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
     return pack(F.col(column))

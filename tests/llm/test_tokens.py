@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from martlet.llm import bpe, packing, token_files, wordpiece
+from martlet.llm import bpe, packing, token_files, tokens, wordpiece
 from martlet.llm.lexicon import Lexicon, compile_lexicon
 
 
@@ -33,12 +33,16 @@ def test_bpe_splits_every_settled_character_as_the_library(tokenizers_dir):
         assert coder.words(text) == [text[a:b] for _, (a, b) in pieces], hex(code)
 
 
-def test_long_and_short_merges_agree(tokenizers_dir):
-    coder = bpe.Bpe(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+def test_many_new_words_take_bounded_memory(tokenizers_dir):
+    """Made-up words, each met once: ids stay right while old words are let go."""
+    coder = tokens.WordTokens(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    coder.words = tokens.MergedWords(coder.library.model, 50_000)
     rng = random.Random(1)
-    for _ in range(300):
-        word = "".join(rng.choices("theandionr ", k=rng.randint(1, 30))).encode()
-        assert coder.merge(word) == coder._merge_long([coder.first[b] for b in word])
+    for _ in range(60):
+        text = " ".join("".join(rng.choices("theandionrö", k=rng.randint(3, 40))) for _ in range(100))
+        assert coder.encode(text) == packed(coder.library.encode(text, add_special_tokens=False).ids)
+        held = sum(tokens.ENTRY_BYTES + len(w) + len(ids) for w, ids in coder.words.items())
+        assert held < 50_000 + 100 * 500
 
 
 def test_lexicon_finds_its_words_only(tmp_path):
