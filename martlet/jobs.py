@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
-from martlet.plans import audits, dimensions, identity, models, reports, stock
+from martlet.plans import audits, dimensions, history, identity, models, reports, stock
+from martlet.plans.current import CurrentOrders
 from martlet.plans.daily import DailySales
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
-from martlet.plans.store import MartStore, apply_batches, batch_tables
+from martlet.plans.store import MartStore, apply_batches, batch_tables, stored_mart
 from martlet.schemas import LANDING, columns
 from martlet.session import fresh_path, working_root
 from martlet.sources import csv_records, landing
@@ -414,8 +415,8 @@ def extend_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stored, batch-by-batch loads ----------------------------------------------------
 
 
-def _new_store(spark: SparkSession) -> MartStore:
-    store = MartStore(spark, fresh_path(spark, "mart-store"))
+def _new_store(spark: SparkSession, late_lines: bool = False) -> MartStore:
+    store = MartStore(spark, fresh_path(spark, "mart-store"), late_lines)
     store.init()
     return store
 
@@ -432,11 +433,50 @@ def refresh_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One end-to-end run of the first batch into an empty mart; the fact it writes."""
     raw = _raw(spark, tables_dir)
     store = _new_store(spark)
-    first = batch_ids(raw)[0]
-    store.apply_batch(batch_tables(raw, first), first)
+    store.apply_delivery(raw, batch_ids(raw)[0])
     return store.mart().public("fact_order_item")
 
 
+def late_line_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after every batch when lines may find their order's header in an earlier one."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark, late_lines=True)
+    apply_batches(store, raw, batch_ids(raw))
+    return store.mart().public("fact_order_item")
+
+
+def stored_mart_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the mart of all batches in a folder, then run the sales reports on that folder alone."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    apply_batches(store, raw, batch_ids(raw))
+    return reports.sales_summary(stored_mart(spark, store.root))
+
+
+def order_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded lines of the orders refunded in the latest batch, from the stored mart."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    batches = batch_ids(raw)
+    apply_batches(store, raw, batches)
+    refunded = (F.col("batch_id") == batches[-1]) & (F.lower(F.trim("status")) == "refunded")
+    lines = store.rows_of_orders("fact_order_item", raw["payments"].where(refunded).select("order_id"))
+    return reports.order_lines(lines, store.table("dim_product"))
+
+
+def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order as last sent, from a stored table that every batch brings up to date."""
+    raw = _raw(spark, tables_dir)
+    orders = CurrentOrders(spark, fresh_path(spark, "current-orders"))
+    for batch in batch_ids(raw, ("order_headers",)):
+        orders.apply(raw["order_headers"].where(F.col("batch_id") == batch))
+    return orders.with_status(raw["order_statuses"])
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(_raw(spark, tables_dir)["customers"])
+
+
 def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every batch, then the last one again; rows the replay added per table."""
     raw = _raw(spark, tables_dir)

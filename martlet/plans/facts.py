@@ -99,15 +99,10 @@ def fact_merge(
 ) -> tuple[DataFrame, int]:
     """New fact rows from one delivery (source pairs not already in the stored fact), and their count.
 
-    Only stored rows of orders that the delivery carries can match, so the
-    stored keys are first narrowed by a semi-join on the delivery's order ids
-    (a batch's worth, broadcast when Spark's size check allows) before the
-    anti-join; the history is scanned for two columns but not shuffled.
+    ``existing`` needs only the stored rows of orders that the delivery has lines for; no others can match.
     """
     src = fact_source(tables["order_headers"], tables["order_items"], dims)
-    orders = tables["order_headers"].where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    seen = existing.select("order_id", "product_key").join(orders, "order_id", "left_semi")
-    new = src.join(seen, ["order_id", "product_key"], "left_anti")
+    new = src.join(existing.select("order_id", "product_key"), ["order_id", "product_key"], "left_anti")
     new = new.withColumn("batch_id", F.lit(batch).cast("long"))
     keyed, count = number_rows_counted(new, [F.col(c) for c in FACT_ORDER], "order_item_key", start=start)
     return _finish(keyed), count

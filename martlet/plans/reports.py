@@ -11,6 +11,7 @@ partition run only over results bounded by the calendar or by a top-k limit.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +91,27 @@ def new_vs_returning(mart: Mart) -> DataFrame:
     return rows.where(F.col("customer_count") > 0)
 
 
+def sales_summary(mart: Mart) -> DataFrame:
+    """The three sales reports in one table: report, item, revenue, units and customers."""
+    day = F.date_format("actual_date", "yyyy-MM-dd").alias("item")
+    parts = {
+        "daily_revenue": daily_revenue(mart).select(day, F.col("total_revenue").alias("revenue"), F.col("total_units").alias("units")),
+        "top_products": top_products(mart).select(F.col("product_name").alias("item"), "revenue"),
+        "new_vs_returning": new_vs_returning(mart).select(F.col("customer_type").alias("item"), F.col("customer_count").alias("customers")),
+    }
+    rows = [df.withColumn("report", F.lit(name)) for name, df in parts.items()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return every.select("report", "item", "revenue", "units", "customers")
+
+
+def order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact rows with their product's id and name."""
+    named = products.select("product_key", "product_id", F.col("name").alias("product_name"))
+    return lines.join(named, "product_key").select(
+        "order_item_key", "order_id", "product_id", "product_name", "quantity", "unit_price", "extended_price"
+    )
+
+
 def category_top_products(mart: Mart, k: int = 3) -> DataFrame:
     """The k best-selling products by revenue within each category of dim_product."""
     revenue = mart["fact_order_item"].groupBy("product_key").agg(

@@ -110,16 +110,33 @@ _CONVERT = {
 }
 
 
+_FRACTION = r"(:[0-9]{2})\.([0-9]{1,9})\z"
+
+
+def _with_fraction(convert):
+    """The same conversion for times whose seconds may have a fraction; microseconds are kept."""
+
+    def converted(s: Column) -> Column:
+        value = convert(F.regexp_replace(s, _FRACTION, "$1"))
+        if convert is to_date:
+            return value
+        micros = F.rpad(F.regexp_extract(s, _FRACTION, 2), 6, "0").cast("long")
+        return value + F.make_dt_interval(secs=(micros / 1_000_000).cast("decimal(18,6)"))
+
+    return converted
+
+
 def _text_schema(table: str) -> str:
     return ", ".join(f"f{i} string" for i in range(len(CSV_LAYOUTS[table])))
 
 
-def _converted(table: str, prefix: str = "") -> list[Column]:
+def _converted(table: str, prefix: str = "", fractions: bool = False) -> list[Column]:
     """The typed fields of ``table``, and ``_rejected_field``: the first that failed conversion."""
     typed, failures = [], []
+    times = {kind: _with_fraction(_CONVERT[kind]) for kind in ("date", "timestamp")} if fractions else {}
     for i, (name, kind) in enumerate(CSV_LAYOUTS[table]):
         text = F.col(f"{prefix}f{i}")
-        value = _CONVERT[kind](text)
+        value = (_CONVERT | times)[kind](text)
         typed.append(value.alias(name))
         failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
     return [*typed, F.coalesce(*failures).alias("_rejected_field")]
@@ -158,12 +175,13 @@ def read_csv_files(spark: SparkSession, path: str, table: str, multiline: bool =
     ``file_name``, ``line`` (the fields as read) and ``_rejected_field``.
 
     Fields may hold line breaks, so one task reads a whole file. Where they do
-    not, ``multiline=False`` lets several tasks share a large file.
+    not, ``multiline=False`` lets several tasks share a large file. Seconds may
+    have fractions.
     """
     options = {**PARSE_OPTIONS, "header": "true", "multiLine": str(multiline).lower()}
     rows = spark.read.schema(_text_schema(table)).options(**options).csv(path)
     fields = F.to_csv(F.struct(*rows.columns), {"escape": '"'})
-    return rows.select(F.col("_metadata.file_name").alias("file_name"), fields.alias("line"), *_converted(table))
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), fields.alias("line"), *_converted(table, fractions=True))
 
 
 # Writer and reader options for headed CSV that keeps every value as it is:
