@@ -29,7 +29,7 @@ from martlet.llm.ngram_trie import STRENGTH, NgramTrie
 from martlet.llm.staging import staged
 
 ORDER = 2
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 ADDED = 0.1  # to the count of every word and of one unseen word
 SLICE = "slice long, doc_ids array<long>, learned array<boolean>, sizes array<long>, words binary, tokens binary"
