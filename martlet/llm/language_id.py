@@ -8,12 +8,12 @@ and the language whose dictionary makes it smallest wins.
 Null texts and texts without a letter are ``und`` with score 0. The score is
 the winner's share when every byte saved over the others counts twofold, so
 equally good languages share it; ties go to the first name. ``accepted`` is
-false for ``und`` and where the margin is narrower than ``min_score`` asks.
+false for ``und``, where the score is under ``min_score``, and where another
+language makes the text hardly larger, in proportion to its size.
 """
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -24,7 +24,7 @@ SAMPLE_DOCS = 1024  # training documents per language
 DICTIONARY_BYTES = 1 << 17
 CHUNK_BYTES = 2048
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+MARGIN = 0.01  # by how much the second-best language must be larger to leave no doubt
 
 
 def sample_training_text(training: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> dict[str, bytes]:
@@ -62,26 +62,30 @@ def _compressors(content: tuple[tuple[str, bytes], ...]):
     return made
 
 
-def predict(docs: DataFrame, content: dict[str, bytes], min_score: float = 0.6, text: str = "text") -> DataFrame:
+def predict(docs: DataFrame, content: dict[str, bytes], min_score: float = 0.6, text: str = "text", margin: float = MARGIN) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``accepted``."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(content.items())))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, margin double")
     def classify(texts: pd.Series) -> pd.DataFrame:
         compressors, names, rows = _compressors(shared.value), [name for name, _ in shared.value], []
         for value in texts:
-            if not value or not names or not LETTER.search(value):
-                rows.append((UNDETERMINED, 0.0))
+            if not value or not names or not any(map(str.isalpha, value)):
+                rows.append((UNDETERMINED, 0.0, 0.0))
                 continue
             raw = value.lower().encode()
             chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)]
             sizes = [sum(len(compress(chunk)) for chunk in chunks) for compress in compressors]
-            least = min(sizes)
-            rows.append((names[sizes.index(least)], 1 / sum(2.0 ** max(least - size, -60) for size in sizes)))
-        return pd.DataFrame(rows, columns=["lang_pred", "score"])
+            least, *others = sorted(sizes)
+            score = 1 / sum(2.0 ** max(least - size, -60) for size in sizes)
+            rows.append((names[sizes.index(least)], score, others[0] / least - 1 if others else 1.0))
+        return pd.DataFrame(rows, columns=["lang_pred", "score", "margin"])
 
     return docs.withColumn("_language", classify(F.col(text))).select(
         *[c for c in docs.columns if c not in ("lang_pred", "score", "accepted")],
         "_language.lang_pred", "_language.score",
-        ((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= min_score)).alias("accepted"),
+        (
+            (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= min_score)
+            & (F.col("_language.margin") >= margin)
+        ).alias("accepted"),
     )
