@@ -72,10 +72,8 @@ class Bpe:
         """Packed ids of a few ``texts`` at a time."""
         split = [[(self.words(part) if s is None else [], s) for part, s in self.parts(text or "")] for text in texts]
         distinct = list({w for parts in split for words, _ in parts for w in words})
-        found = {
-            w: lexicon.outputs(rank).astype("<u4").tobytes() if rank >= 0 else self.merged[w]
-            for w, rank in zip(distinct, lexicon.ranks([w.encode() for w in distinct]).tolist())
-        }
+        known = lexicon.packed_ids(lexicon.ranks([w.encode() for w in distinct])) if len(lexicon.keys) else [b""] * len(distinct)
+        found = {w: ids or self.merged[w] for w, ids in zip(distinct, known)}
         self.merged.forget()
         return [
             b"".join(b"".join(map(found.__getitem__, words)) if s is None else s.to_bytes(4, "little") for words, s in parts)

@@ -71,6 +71,14 @@ class Lexicon:
             flat[a:b] for a, b in zip(bounds, bounds[1:])
         )
 
+        self.packed = self.ids.astype("<u4").tobytes()
+
+    def packed_ids(self, ranks: np.ndarray) -> list[bytes]:
+        """The ids of many words by rank, four bytes each; nothing where the rank is -1."""
+        known = np.maximum(ranks, 0)
+        starts, ends = 4 * self.starts[known], np.where(ranks < 0, 0, 4 * self.starts[known + 1])
+        return [self.packed[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
     def ranks(self, words: list[bytes]) -> np.ndarray:
         """Rank of each word in the lexicon, -1 where it is unknown."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
