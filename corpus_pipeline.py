@@ -32,7 +32,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number per row, written so that it stays the same; document ids may repeat or be null."""
+    """``docs`` with a number per row: the document id, or a written one where ids repeat or are null."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.select(*COLUMNS, F.col("doc_id").cast("long").alias("row"))
     return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
 
 

@@ -2,9 +2,13 @@
 
 Two sets of sizes n and m need an overlap of T = s / (1 + s) * (n + m). A prefix
 filter finds candidates: documents are joined on their rarest shingles, one more
-than may be missing from a similar set, so no pair is lost. Who meets there, at
-places from which T can still be reached, is a candidate; the candidates' whole
-sets are then intersected for the exact overlap.
+than may be missing from a similar set, so no pair is lost. The smaller set of a
+pair needs fewer: one more than an equally large partner may lack. Who meets
+there, at places from which T can still be reached, is a candidate.
+
+A sketch of each set, one bit for every shingle or so, bounds from below how many
+shingles a pair does not share. Only the texts of pairs within that bound travel;
+their whole sets are intersected for the exact overlap.
 
 Equal sets are one class and take part once. Groups of near copies stay linear:
 each document is first compared with one leader of its lists, and only
@@ -12,7 +16,8 @@ documents that this leaves in different components are paired.
 
 White space separates words, A-Z are lower-cased. A text with fewer words than
 a shingle has one shingle of all its words; null and empty texts have none and
-are linked with nothing. Rows that repeat a document id are one document.
+are linked with nothing. Rows that repeat a document id are one document and must
+have equal texts; number the rows first where they may not.
 """
 
 from __future__ import annotations
@@ -49,6 +54,20 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
+def parity_sketch(own: np.ndarray) -> bytes:
+    """For each value of the hashes' last bits, whether an odd number of shingles has it; about a bit per shingle."""
+    bits = max(64, 1 << max(0, len(own) - 1).bit_length())
+    return np.packbits(np.bincount(own & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """How many shingles at least are in only one of two sets, by their sketches."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, documents) of shingles that documents of one batch share, the most frequent ones of all batches."""
 
@@ -65,13 +84,13 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, identity, rare): the size and digest of every document's set, and its rarest shingles in order."""
+    """(doc_id, n_shingles, identity, sketch, rare): size, digest and sketch of every document's set, and its rarest shingles in order."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, times = common.value
         for batch in batches:
-            sizes, digests, rare = [], [], []
+            sizes, digests, sketches, rare = [], [], [], []
             for text in batch.column("text").to_pylist():
                 own = shingles(text)
                 frequency = np.zeros(len(own), np.int64)
@@ -81,19 +100,21 @@ def rare_shingles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 missing = len(own) - -(-percent * len(own) // 100)
                 sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+                sketches.append(parity_sketch(own))
                 rare.append(own[np.lexsort((own, frequency))[: missing + 1]])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                    pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(
                         pa.array(np.cumsum([0, *map(len, rare)]).astype(np.int32)),
                         pa.array(np.concatenate(rare) if rare else np.zeros(0, np.int64)),
                     ),
                 ],
-                names=["doc_id", "n_shingles", "identity", "rare"],
+                names=["doc_id", "n_shingles", "identity", "sketch", "rare"],
             )
 
-    schema = "doc_id long, n_shingles long, identity binary, rare array<long>"
+    schema = "doc_id long, n_shingles long, identity binary, sketch binary, rare array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
@@ -104,8 +125,19 @@ def _reachable(a: str, b: str, percent: int):
     return ((100 + percent) * most >= percent * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets are similar, by probing one set for the other's shingles."""
+def _with_sides(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``pairs`` (a, b) with the ``columns`` of both documents, as <column>_a and <column>_b."""
+    for side in "ab":
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets are similar: sketches rule most others out, texts decide."""
+
+    @F.pandas_udf("long")
+    def apart(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(a, b) for a, b in zip(left, right)], dtype="int64")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -117,8 +149,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) ->
             found.append(100 * overlap >= percent * (len(one) + len(other) - overlap))
         return pd.Series(found, dtype=bool)
 
-    sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("text_a", "text_b")).select("a", "b")
+    # An overlap of T leaves (1 - s) / (1 + s) * (n + m) shingles that only one set has.
+    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
+    near = _with_sides(pairs, signed.dropDuplicates(["doc_id"]), ["n_shingles", "sketch"]).where(
+        (100 + percent) * apart("sketch_a", "sketch_b") <= (100 - percent) * sizes
+    )
+    near = staged(near.select("a", "b"), "near-pairs")
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _with_sides(near, staged(texts, "near-texts"), ["text"]).where(similar("text_a", "text_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -131,28 +170,27 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         signed.join(classes, "identity").where("doc_id = class")
         .select(F.col("class").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "shingle"))
     )
-    lists = staged(places.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
-    met = staged(places.join(lists, "shingle"), "short-lists")
-    # The documents that met; their texts are all that the rest of the search reads.
-    ids = staged(met.select(F.col("id").alias("doc_id")).distinct(), "met")
-    texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "met-texts")
+    # Whether a document can be the smaller one of a similar pair that first meets here.
+    places = places.withColumn("early", (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
+    lists = places.groupBy("shingle").agg(F.count("*").alias("count"), F.max("early").alias("early"))
+    met = staged(places.join(staged(lists.where("count > 1 and early").select("shingle"), "shared-shingles"), "shingle"), "short-lists")
 
     leaders = staged(met.groupBy("shingle").agg(F.min(F.struct("at", "id", "n")).alias("leader")), "leaders")
     led = met.alias("x").join(leaders, "shingle").where(
         (F.col("x.id") != F.col("leader.id")) & _reachable("x", "leader", percent)
     )
     stars = led.groupBy(F.col("x.id").alias("a")).agg(F.min("leader").alias("l")).select("a", F.col("l.id").alias("b"))
-    links = staged(similar_pairs(staged(stars, "led"), texts, percent), "links")
+    links = staged(similar_pairs(staged(stars, "led"), signed, docs, percent), "links")
 
-    nodes, edges = ids.select(F.col("doc_id").alias("node")), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    nodes, edges = staged(met.select(F.col("id").alias("node")).distinct(), "met"), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     parts = staged(connected_components(nodes, edges), "parts")
     placed = staged(met.join(parts, met["id"] == parts["node"]).drop("node"), "placed-lists")
-    apart = placed.alias("x").join(
+    apart = placed.where("early").alias("x").join(
         placed.alias("y"),
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.id") < F.col("y.id")) & _reachable("x", "y", percent),
+        & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & _reachable("x", "y", percent),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = similar_pairs(staged(apart.distinct(), "candidates"), texts, percent)
+    more = similar_pairs(staged(apart.distinct(), "candidates"), signed, docs, percent)
     edges = edges.unionByName(staged(more, "links").select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     merged = staged(connected_components(nodes, edges), "parts").withColumnRenamed("node", "class")
@@ -160,6 +198,6 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = staged(
         classes.join(merged, "class", "left").select("identity", F.coalesce("component", "class").alias("component_id")), "named"
     )
-    return signed.drop("rare").join(named, "identity", "left").select(
+    return signed.drop("rare", "sketch").join(named, "identity", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from martlet.llm import exact_dedup, near_dedup
@@ -81,3 +82,22 @@ def test_near_copies_with_few_and_many_edits(spark):
             text[rng.randrange(len(text))] = rng.choice(words)
         rows.append((i, " ".join([*text, "shared closing passage of six words"])))
     assert result(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == similar_texts(rows)
+
+
+def test_sketches_never_overstate_the_difference():
+    """Random sets of very different sizes, from none in common to all."""
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 63, 65, 400, 5000):
+        for shared in (0, size // 2, size):
+            pool = rng.integers(-(2**63), 2**63 - 1, 2 * size - shared + 9)
+            one, other = np.unique(pool[:size]), np.unique(pool[size - shared :])
+            bound = near_dedup.least_difference(near_dedup.parity_sketch(one), near_dedup.parity_sketch(other))
+            assert bound <= len(np.setxor1d(one, other))
+            assert size < 400 or shared or bound > size / 4
+
+
+def test_texts_from_one_template_with_different_lengths(spark):
+    """Made-up texts: a template of varying length with one word changed, so that some pairs are just similar."""
+    words = [f"t{i}" for i in range(70)]
+    rows = [(i, " ".join([*words[: 12 + i % 55], f"name{i}", *words[60 : 60 + i % 7]])) for i in range(220)]
+    assert result(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == similar_texts(rows)
