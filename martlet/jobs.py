@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
-from martlet.plans import audits, dimensions, history, identity, models, reports, stock
+from martlet.plans import audits, dimensions, history, identity, models, recommend, reports, stock
 from martlet.plans.current import CurrentOrders
-from martlet.plans.daily import DailySales
+from martlet.plans.daily import DailyCustomers, DailySales, calendar_periods
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
 from martlet.plans.store import MartStore, apply_batches, batch_tables, stored_mart
 from martlet.schemas import LANDING, columns
@@ -305,6 +305,17 @@ def low_stock_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.low_stock_products(inv)
 
 
+def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current stock of every product from the inventory CSV records."""
+    return stock.inventory_snapshot(csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "inventory"))
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that current stock lasts at the sales of the 90 days before 2026-07-01, the end of the delivered history."""
+    inv = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "inventory")
+    return stock.stock_cover(inv, mart(spark, tables_dir), dt.date(2026, 7, 1))
+
+
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
     return stock.product_rating_summary(reviews)
@@ -499,6 +510,25 @@ def incremental_report_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     return daily.public()
 
 
+def distinct_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per month and year from 2021 to 2026, from daily sketches that every batch brings up to date."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    daily = DailyCustomers(spark, fresh_path(spark, "daily-customers"))
+    for b in batch_ids(raw):
+        daily.refresh(store, store.apply_batch(batch_tables(raw, b), b))
+    return daily.distinct_customers(calendar_periods(spark, 2021, 2026))
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every batch, then take the fourth back out; the fact that remains, by the shop's ids."""
+    raw = _raw(spark, tables_dir)
+    store = _new_store(spark)
+    apply_batches(store, raw, batch_ids(raw))
+    store.withdraw_batch(4, lambda batch: batch_tables(raw, batch))
+    return reports.lines_by_source_ids(store.mart())
+
+
 # --- identity and models --------------------------------------------------------------
 
 
@@ -506,6 +536,19 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return identity.customer_identity_clusters(_raw(spark, tables_dir)["customers"])
 
 
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_master(_raw(spark, tables_dir)["customers"], mart(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products per customer, learned from all batches but the latest, which can then test them."""
+    raw = _raw(spark, tables_dir)
+    earlier = F.col("batch_id") < batch_ids(raw)[-1]
+    return recommend.recommend_products(
+        recommend.purchases(raw["order_headers"].where(earlier), raw["order_items"].where(earlier))
+    )
+
+
 def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted ratings from review text, with the held-out reviews marked."""
     reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")

@@ -569,3 +569,17 @@ select cast(basket_size as bigint) as basket_size, cast(count(*) as bigint) as o
        cast(sum(revenue) as decimal(38,2)) as revenue
 from per_order group by 1
 """
+
+
+def lines_by_source_ids(mart: Mart) -> DataFrame:
+    """Every fact row with the shop's own ids in place of surrogate keys."""
+    rows = mart["fact_order_item"]
+    for table, key, source_id in (
+        ("dim_product", "product_key", "product_id"), ("dim_customer", "customer_key", "customer_id"),
+        ("dim_shipper", "shipper_key", "shipper_id"), ("dim_order_status", "status_key", "order_status_id"),
+    ):
+        rows = rows.join(mart[table].select(key, source_id), key)
+    return rows.select(
+        "order_id", "product_id", "customer_id", "shipper_id", "order_status_id",
+        "order_date_key", "quantity", "unit_price", "extended_price",
+    )
