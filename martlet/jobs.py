@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import faults, sampling
-from martlet.plans import audits, dimensions, history, identity, models, recommend, reports, stock
+from martlet.plans import audits, dimensions, history, identity, models, recommend, reports, restock, stock
 from martlet.plans.current import CurrentOrders
 from martlet.plans.daily import DailyCustomers, DailySales, calendar_periods
 from martlet.plans.mart import Mart, build_mart, load_mart, save_mart
 from martlet.plans.store import MartStore, apply_batches, batch_tables, stored_mart
-from martlet.schemas import LANDING, columns
+from martlet.schemas import BATCH_TABLES, LANDING, LOOKUP_TABLES, columns
 from martlet.session import fresh_path, working_root
 from martlet.sources import csv_records, landing
 from martlet.sources.tables import batch_ids, read_tables
@@ -316,6 +316,17 @@ def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_cover(inv, mart(spark, tables_dir), dt.date(2026, 7, 1))
 
 
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to buy for the half year from 2026-01-01, from all batches but the latest, whose sales can then test it."""
+    raw = _raw(spark, tables_dir)
+    earlier = F.col("batch_id") < batch_ids(raw)[-1]
+    known = {name: raw[name].where(earlier) for name in BATCH_TABLES} | {name: raw[name] for name in LOOKUP_TABLES}
+    path = fresh_path(spark, "earlier-mart")
+    save_mart(spark, build_mart(spark, known), path)
+    inventory = csv_records.accepted(raw["landing_files"].where(earlier), "inventory")
+    return restock.restock_plan(load_mart(spark, path), inventory, dt.date(2026, 1, 1))
+
+
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = csv_records.accepted(_raw(spark, tables_dir)["landing_files"], "reviews")
     return stock.product_rating_summary(reviews)
