@@ -1,9 +1,11 @@
-"""Demand forecasts and the units to buy, on small made-up sales."""
+"""Demand forecasts and the units to buy, on small made-up sales and on a later half year."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from martlet import jobs
 from martlet.plans import restock
 from martlet.plans.mart import Mart
 
@@ -56,3 +58,14 @@ def test_units_to_buy(spark):
 def test_without_sales_nothing_is_forecast(spark, products):
     got = restock.forecast_units(mart_of(spark, products, []), dt.date(2026, 1, 1))
     assert [tuple(r) for r in got.collect()] == [(p, 0.0) for p in products]
+
+
+def test_the_forecast_beats_repeating_the_last_half_year(spark, data_root):
+    """Units forecast from all batches but the latest, against what the mart with the latest batch shows as sold."""
+    tables = f"{data_root}/sf0.01"
+    plan = {r["product_id"]: r["forecast_units"] for r in jobs.restock_plan(spark, tables).collect()}
+    sold = restock.period_units(jobs.mart(spark, tables), dt.date(2026, 7, 1), 6, 2).where(F.col("product_id").isin(list(plan)))
+    sold = {r["product_id"]: (r["p0"], r["p1"]) for r in sold.collect()}
+    assert len(plan) == len(sold) >= 500
+    error = sum(abs(plan[p] - now) for p, (now, _) in sold.items())
+    assert error <= 0.92 * sum(abs(before - now) for now, before in sold.values())
