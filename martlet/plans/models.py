@@ -111,8 +111,9 @@ def _customer_features(raw: dict[str, DataFrame], cutoff: F.Column) -> DataFrame
         .agg(F.count(F.lit(1)).cast("double").alias("wishes"))
     )
     f = orders.join(paid, "customer_id", "left").join(wishes, "customer_id", "left")
+    # Returned goods can outweigh what a customer bought, so spend may be negative.
     return f.fillna(0.0, ["payments", "captured_share", "wishes"]).withColumn(
-        "log_spend", F.log1p("spend")
+        "log_spend", F.signum("spend") * F.log1p(F.abs("spend"))
     )
 
 

@@ -50,6 +50,22 @@ def test_repeat_buyer_scores_rank_returning_customers_higher(spark, data_root):
     assert all(0.0 <= r.propensity <= 1.0 for r in rows)
 
 
+def test_customer_who_returned_more_than_bought_gets_a_score(spark):
+    day = dt.date(2026, 1, 5)
+    headers = [(1, 1, day, 1), (2, 2, day, 1), (3, 1, dt.date(2026, 4, 20), 1)]
+    lines = [(1, 3, 1), (2, -40, 1), (3, 1, 1)]
+    raw = {
+        "order_headers": spark.createDataFrame(headers, "order_id long, customer_id long, order_date date, batch_id long"),
+        "order_items": spark.createDataFrame(lines, "order_id long, quantity long, batch_id long").withColumn(
+            "unit_price", F.lit(9.5).cast("decimal(12,2)")
+        ),
+        "payments": spark.createDataFrame([], "order_id long, payment_date date, status string"),
+        "customer_wishlist": spark.createDataFrame([], "customer_id long, added_at timestamp"),
+    }
+    scores = {r.customer_id: r.propensity for r in models.repeat_buyer_propensity(raw, dt.date(2026, 6, 30)).collect()}
+    assert set(scores) == {1, 2} and all(0.0 <= p <= 1.0 for p in scores.values())
+
+
 def test_forecast_covers_next_thirty_days(spark, data_root):
     out = jobs.daily_revenue_forecast(spark, f"{data_root}/sf0.001").orderBy("forecast_date").collect()
     assert len(out) == 30
