@@ -49,16 +49,18 @@ def fact_source(
         return df.join(d, natural).where(F.col(f"_{key}_batch") <= F.col("batch_id"))
 
     # Customer, shipper and status belong to the order header: resolve them on
-    # the headers (a few times fewer rows than lines) before meeting the lines,
-    # so that only the header join, the product join and the first-batch window
-    # move line-level data.
+    # the headers (a few times fewer rows than lines) before meeting the lines.
+    # Lines find their product first and then meet the headers by order alone:
+    # they then lie by order, as the first-batch window needs them too, so
+    # line-level data moves only twice.
     h = headers.select("order_id", "customer_id", "order_status_id", "shipper_id", "order_date", "batch_id")
     h = attach(h, dims["dim_customer"], "customer_id", "customer_key")
     h = attach(h, dims["dim_shipper"], "shipper_id", "shipper_key")
     h = attach(h, dims["dim_order_status"], "order_status_id", "status_key")
     i = items.select("order_id", "product_id", "quantity", "unit_price", "batch_id")
-    src = h.join(i, ["order_id", "batch_id"])
-    src = attach(src, dims["dim_product"], "product_id", "product_key")
+    i = attach(i, dims["dim_product"], "product_id", "product_key").withColumnRenamed("batch_id", "_line_batch")
+    # As a difference, the batch is no key of the join.
+    src = h.join(i, "order_id").where(F.col("batch_id") - F.col("_line_batch") == 0)
     return src.select(
         "order_id",
         "product_key",
