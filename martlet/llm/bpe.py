@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -80,6 +79,10 @@ class Bpe:
             for parts in split
         ]
 
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ``ids``; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
 
 @lru_cache(maxsize=2)
 def load(path: str) -> Bpe:
@@ -119,43 +122,38 @@ def ship_lexicon(docs: DataFrame, path: str, text: str = "text", size: int = FRE
     return name
 
 
-def slices(texts: list[str | None], size: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+def slices(texts: pa.Array, size: int = SLICE_CHARS) -> Iterator[list[str | None]]:
     """``texts`` in order, as few at a time as hold about ``size`` characters."""
     some, held = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py()
         some.append(text)
         held += len(text or "")
         if held >= size:
             yield some
             some, held = [], 0
-    yield some
-
-
-def encoder(path: str, lexicon: str):
-    """A column function from text to packed ids."""
+    if some:
+        yield some
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        bpe, known = load(path), _lexicon(lexicon)
-        return pd.Series([ids for some in slices(texts.tolist()) for ids in bpe.encode(some, known)], dtype=object)
-
-    return encode.asNondeterministic()  # else Spark encodes again for every column made from the ids
 
+def coder(path: str, lexicon: str):
+    """A column function from text to its packed ids and the text decoded from them.
 
-def decoder(path: str):
-    """A column function from packed ids back to text; bytes that are no UTF-8 become U+FFFD."""
+    One worker does both, and hands on a slice before it starts the next.
+    """
 
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        piece = load(path).bytes.__getitem__
-        return packed.map(
-            lambda ids: b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-        )
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, known = load(path), _lexicon(lexicon)
+        for texts in batches:
+            for some in slices(texts):
+                ids = bpe.encode(some, known)
+                columns = [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())]
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
 
-    return decode
+    return F.arrow_udf(code, "ids binary, decoded string").asNondeterministic()  # else Spark runs it again for every column made from it
 
 
 def encode_documents(docs: DataFrame, path: str, text: str = "text", size: int = FREQUENT_WORDS) -> DataFrame:
     """``docs`` with ``ids`` (packed) and ``decoded`` (the text made from these ids) in place of earlier such columns."""
-    encode, decode = encoder(path, ship_lexicon(docs, path, text, size)), decoder(path)
-    return docs.withColumn("ids", encode(F.col(text))).withColumn("decoded", decode(F.col("ids")))
+    coded = docs.withColumn("_coded", coder(path, ship_lexicon(docs, path, text, size))(F.col(text)))
+    return coded.withColumn("ids", F.col("_coded.ids")).withColumn("decoded", F.col("_coded.decoded")).drop("_coded")

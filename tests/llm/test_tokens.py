@@ -25,6 +25,12 @@ def test_bpe_equals_library(odd_docs, texts, tokenizers_dir):
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_passes_texts_to_python_once(odd_docs, tokenizers_dir, capsys):
+    """Ids and decoded text come from one worker, which takes a text once."""
+    bpe.encode_documents(odd_docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), size=5).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_bpe_splits_every_settled_character_as_the_library(tokenizers_dir):
     coder = bpe.Bpe(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
     for code in [*range(0x180), *range(0x2010, 0x2028), *range(0x2030, 0x205F), 0x20AC]:
