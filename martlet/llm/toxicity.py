@@ -1,22 +1,25 @@
 """Toxicity by comparing two Kneser-Ney language models.
 
 One model is learned from toxic and one from ordinary documents. Both give the
-probability of each word after the one before it. All counts are Kneser-Ney
-continuation counts: not how often an expression occurs, but after how many
-different words. Rare expressions back off to single words of the class, then
-of both classes together. A text's margin is the mean log ratio per word, which a curve
-fitted to labelled documents outside the models turns into a probability.
-
-The counts cover every labelled document to learn from. What they tell is kept
-as a table of weights: one per word, and one per pair of words that corrects
-the second word's weight. Texts look the most frequent expressions up in memory
+probability of each word after the one before it, and of words alone by how many
+different words they follow. The toxic model backs off to the ordinary one: it
+starts from the ordinary probabilities and departs from them as toxic texts give
+evidence, so that their smaller number tells nothing by itself. A text's margin
+is the mean log ratio of both probabilities per word, which a curve fitted to
+labelled documents outside the models turns into a probability.
+
+The counts cover every labelled document to learn from. Where toxic texts lack a
+word or pair, both models differ by a constant, which the curve takes up. All other
+ratios are kept as a table of weights: for words, for what may follow them, and for
+pairs. Texts look the most frequent expressions up in memory
 and are joined to the table for all others, so the size of the part in memory
 changes the speed and never the scores. Null and empty texts score as a text
-with margin 0.
+with margin 0. Words are runs of letters in lower case.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,28 +33,32 @@ from pyspark.sql import functions as F
 from martlet.llm.calibration import fit_probability
 from martlet.llm.staging import staged
 
-FREQUENT = 1 << 17  # expressions looked up in memory
+FREQUENT = 1 << 20  # expressions looked up in memory
 FILTER_WORDS = 1 << 19  # 64 bits each; they tell which other expressions may be in the table
 CALIBRATION_DOCS = 8192
 SENT_LABELS = 1 << 24  # up to so many labels travel to the texts; beyond that, texts travel to their labels
-STEM = 4
 DISCOUNT = 0.75
-TELLING = float(np.log(5))  # smaller ratios reflect each class's mix of languages and topics, and count as none
-EVIDENCE = 30.0  # least log-likelihood ratio statistic of an expression with a weight of its own
-SUPPORT = 4  # expressions after fewer different words are left to the backoff
+STRENGTH = 200  # toxic texts weigh against so many ordinary words per distinct word; 60 to 600 do about as well
 CLASSES = ("ordinary", "toxic")
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit number per word's stem: its first letters in lower case, which inflected forms share."""
-    words = [w.lstrip("\"'(¡¿")[:STEM].rstrip(".,;:!?\"')") for w in (text or "").lower().split()]
+    """One 64-bit number per word."""
+    words = WORD.findall((text or "").lower())
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def pair_hashes(words: np.ndarray) -> np.ndarray:
-    """One number per word and the one before it, as ``_pair_key`` makes it; 0 stands before the first."""
-    before = np.concatenate([[0], words[:-1]]).astype(np.int64).view(np.uint64)[: len(words)]
-    return (before << np.uint64(1) | before >> np.uint64(63)).view(np.int64) ^ words
+def words_before(words: np.ndarray) -> np.ndarray:
+    """The word before each; 1 stands before the first, so that this pair's key is not the word's own."""
+    return np.concatenate([[1], words[:-1]]).astype(np.int64)[: len(words)]
+
+
+def expressions(words: np.ndarray) -> np.ndarray:
+    """The keys in the table of weights of each word, of each as the one before, and of each pair."""
+    before = words_before(words)
+    turned = before.view(np.uint64) << np.uint64(1) | before.view(np.uint64) >> np.uint64(63)
+    return np.concatenate([words, ~before, turned.view(np.int64) ^ words])
 
 
 def _pair_key() -> Column:
@@ -69,86 +76,84 @@ class ToxicityModel:
 
 
 def _pair_counts(rows: DataFrame) -> DataFrame:
-    """(before, word, ordinary, toxic): after how many different words each pair occurs in each class.
-
-    Copied passages repeat a pair after the same word, so copies add nothing.
-    """
+    """(before, word, ordinary, toxic): how often each pair occurs in each class of ``rows`` (label, text)."""
 
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("label").to_pylist()
-            words = [np.concatenate([opening, word_hashes(t)]) for t in batch.column("text").to_pylist()]
-            for label in (0, 1):
-                own = [w for w, k in zip(words, labels) if k == label and len(w) > 2]
-                if own:
-                    columns = [np.concatenate(c) for c in ([w[:-2] for w in own], [w[1:-1] for w in own], [w[2:] for w in own])]
-                    first, before, word = columns
-                    pair = before * np.int64(0x5851F42D4C957F2D) ^ word
-                    order = np.lexsort((first, pair))  # rows of one pair stand together, which compresses well
-                    new = np.ones(len(order), bool)
-                    new[1:] = (np.diff(pair[order]) != 0) | (np.diff(first[order]) != 0)
-                    found = order[new]
-                    marks = np.full(len(found), label)
-                    yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in columns] + [pa.array(marks)], names=names)
-
-    opening = np.zeros(2, np.int64)  # so that a text's first words count too
-    names = ["first", "before", "word", "label"]
-    found = rows.select("label", "text").mapInArrow(triples, ", ".join(f"{n} long" for n in names))
-    # Dealt out once: all rows of a pair meet, for both steps.
-    distinct = found.repartition("before", "word").groupBy("before", "word", "first", "label").count()
-    return distinct.groupBy("before", "word").agg(*[F.count_if(F.col("label") == k).alias(c) for k, c in enumerate(CLASSES)])
-
-
-def _telling(ratio: Column) -> Column:
-    return F.when(F.abs(ratio) >= TELLING, ratio).otherwise(0.0)
-
-
-def _evident(sizes: dict[str, int]) -> Column:
-    """Whether an expression's counts in classes of these ``sizes`` differ by more than accident (log-likelihood ratio test)."""
-    n, total = F.col("ordinary") + F.col("toxic"), float(sum(sizes.values()))
-    terms = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * total / (n * sizes[c]))).otherwise(0.0) for c in CLASSES]
-    return (n >= SUPPORT) & (2 * (terms[0] + terms[1]) >= EVIDENCE)
-
-
-def _weights(pairs: DataFrame) -> DataFrame:
-    """(key, weight, n) of all expressions with a weight, from ``pairs`` as ``_pair_counts`` gives them."""
-    listed = F.col("ordinary") + F.col("toxic") >= SUPPORT
-    kept = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in CLASSES}
+            texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
+            if not sum(map(len, texts)):
+                continue
+            word, before = np.concatenate(texts), np.concatenate([words_before(w) for w in texts])
+            toxic = np.repeat(batch.column("label").to_numpy(zero_copy_only=False), [len(w) for w in texts]).astype(np.int64)
+            order = np.lexsort((before, word))  # rows of one word stand together, which compresses well
+            word, before, toxic = word[order], before[order], toxic[order]
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(word) != 0) | (np.diff(before) != 0)]))
+            marked = np.add.reduceat(toxic, first)
+            every = np.diff(np.append(first, len(word)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (before[first], word[first], every - marked, marked)], names=names)
+
+    names = ["before", "word", *CLASSES]
+    found = rows.select("label", "text").mapInArrow(pairs, ", ".join(f"{n} long" for n in names))
+    # The pairs of one word share few tasks, but those of a very frequent one fill no task alone.
+    dealt = found.withColumn("share", F.pmod("before", F.lit(64))).repartition("word", "share")
+    return dealt.groupBy("word", "share", "before").agg(*[F.sum(c).alias(c) for c in CLASSES]).drop("share")
+
+
+def _expression_counts(pairs: DataFrame) -> DataFrame:
+    """Counts of every word (``before`` is null) and of every pair in toxic texts.
+
+    Per class: how often the pair occurs or the word is followed, after how many different words it stands
+    (``_after``), and how many different ones follow it (``_next``).
+    """
     none = F.lit(0).cast("long")
-    as_first = pairs.select(
-        F.col("before").alias("stem"), *[F.col(c).alias(f"{c}_followed") for c in CLASSES],
-        *[F.when(listed, kept[c]).otherwise(0.0).alias(f"{c}_held") for c in CLASSES], *[none.alias(c) for c in CLASSES],
-    )
-    as_second = pairs.select(
-        F.col("word").alias("stem"), *[none.alias(f"{c}_followed") for c in CLASSES],
-        *[F.lit(0.0).alias(f"{c}_held") for c in CLASSES], *[(F.col(c) > 0).cast("long").alias(c) for c in CLASSES],
-    )
-    stems = as_first.unionByName(as_second).groupBy("stem").agg(*[F.sum(c).alias(c) for c in as_first.columns[1:]])
-    stems = staged(stems, "stem-counts")
-    total = stems.agg(
-        F.count("*").alias("stems"), *[F.sum(c).alias(c) for c in CLASSES], *[F.sum(kept[c]).alias(f"{c}_kept") for c in CLASSES],
-        *[F.sum(f"{c}_followed").alias(f"{c}_followed") for c in CLASSES],
+
+    def row(word: str, before: Column, **counts: list[Column]) -> Column:
+        values = [v.alias(f"{c}{kind}") for kind in ("", "_after", "_next") for c, v in zip(CLASSES, counts.get(kind, [none, none]))]
+        return F.struct(F.col(word).alias("word"), before.alias("before"), *values)
+
+    times, once = [F.col(c) for c in CLASSES], [(F.col(c) > 0).cast("long") for c in CLASSES]
+    alone = F.lit(None).cast("long")
+    uses = [row("word", alone, _after=once), row("before", alone, **{"": times, "_next": once})]
+    pair = F.when(F.col("toxic") > 0, row("word", F.col("before"), **{"": times}))
+    rows = pairs.select(F.explode(F.array(*uses, pair)).alias("use")).where("use is not null").select("use.*")
+    return rows.groupBy("word", "before").agg(*[F.sum(c).alias(c) for c in rows.columns[2:]])
+
+
+def _weights(counts: DataFrame) -> DataFrame:
+    """(key, weight, n) of all expressions in toxic texts, from ``counts`` as ``_expression_counts`` gives them.
+
+    A text's weights add up to its log ratio, less the same constant for every word.
+    """
+    words, pairs = counts.where("before is null").drop("before"), counts.where("before is not null")
+    total = words.agg(
+        F.count("*").alias("words"), *[F.sum(f"{c}_after").alias(c) for c in CLASSES],
+        *[F.count_if(F.col(f"{c}_after") > 0).alias(f"{c}_words") for c in CLASSES],
     ).first()
-    sizes = {c: max(1, total[c] or 0) for c in CLASSES}
-    pair_sizes = {c: max(1, total[f"{c}_followed"] or 0) for c in CLASSES}
-    shared = (F.col("ordinary") + F.col("toxic") + 1) / float(sum(sizes.values()) + total["stems"] + 1)
-    single = {c: kept[c] / sizes[c] + (1 - (total[f"{c}_kept"] or 0) / sizes[c]) * shared for c in CLASSES}
-    stems = stems.select(
-        "stem", *CLASSES, (F.col("ordinary") + F.col("toxic")).alias("n"), *[single[c].alias(f"{c}_single") for c in CLASSES],
-        *[F.greatest(F.col(f"{c}_followed"), F.lit(1)).alias(f"{c}_followed") for c in CLASSES], *[f"{c}_held" for c in CLASSES],
-    ).withColumn("alone", F.when(_evident(sizes), _telling(F.log(F.col("toxic_single") / F.col("ordinary_single")))).otherwise(0.0))
-
-    ends = stems.select(F.col("stem").alias("word"), "alone", *[f"{c}_single" for c in CLASSES])
-    starts = stems.select(F.col("stem").alias("before"), *[f"{c}_{k}" for c in CLASSES for k in ("followed", "held")])
-    likely = {
-        c: kept[c] / F.col(f"{c}_followed") + (1 - F.col(f"{c}_held") / F.col(f"{c}_followed")) * F.col(f"{c}_single")
-        for c in CLASSES
-    }
-    corrections = pairs.where(_evident(pair_sizes)).join(ends, "word").join(starts, "before").select(
-        _pair_key().alias("key"), (_telling(F.log(likely["toxic"] / likely["ordinary"])) - F.col("alone")).alias("weight"),
-        (F.col("ordinary") + F.col("toxic")).alias("n"),
+    size = {c: (total[c] or 0) + 1.0 for c in CLASSES}
+    prior = STRENGTH * (total["words"] + 1.0)
+
+    def kept(count: str) -> Column:
+        return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+
+    backoff = prior + DISCOUNT * total["toxic_words"]
+    ordinary = kept("ordinary_after") / size["ordinary"] + (DISCOUNT * total["ordinary_words"] + 1) / size["ordinary"] / (total["words"] + 1)
+    words = words.where("toxic_after > 0 or toxic_next > 0").withColumn("p", ordinary)
+    words = words.withColumn("alone", F.log1p(kept("toxic_after") / (F.col("p") * backoff)))
+    held = prior + DISCOUNT * F.col("toxic_next")
+    starts = words.where("toxic_next > 0").withColumn("held", held)
+
+    known = starts.select(F.col("word").alias("before"), "held", F.col("ordinary").alias("followed"), F.col("ordinary_next").alias("next"))
+    joined = pairs.join(words.select("word", "p", "alone"), "word").join(known, "before")
+    usual = F.when(
+        F.col("followed") > 0, (kept("ordinary") + DISCOUNT * F.col("next") * F.col("p")) / F.col("followed")
+    ).otherwise(F.col("p"))
+    expected = F.col("held") * usual * F.exp("alone") * (backoff / (size["toxic"] + prior))
+    often = (F.col("ordinary") + F.col("toxic")).alias("n")
+    return (
+        words.select(F.col("word").alias("key"), F.col("alone").alias("weight"), (F.col("ordinary_after") + F.col("toxic_after")).alias("n"))
+        .unionByName(starts.select(F.bitwise_not("word").alias("key"), F.log(F.col("held") / (F.col("toxic") + prior)).alias("weight"), often))
+        .unionByName(joined.select(_pair_key().alias("key"), F.log1p(kept("toxic") / expected).alias("weight"), often))
     )
-    return stems.select(F.col("stem").alias("key"), F.col("alone").alias("weight"), "n").unionByName(corrections).where("weight != 0")
 
 
 def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -176,12 +181,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     apart = F.pmod("o", F.lit(5)) == 0
     texts = docs.select("doc_id", "text")
 
-    weights = staged(_weights(staged(_pair_counts(labelled_texts(texts, known.where(~apart))), "pair-counts")), "weights")
-    top = weights.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow().to_pandas()
-    last = top.iloc[-1] if len(top) == FREQUENT and len(top) else None
-    others = weights.where(F.lit(FREQUENT == 0))
-    if last is not None:
-        others = weights.where((F.col("n") < int(last["n"])) | ((F.col("n") == int(last["n"])) & (F.col("key") > int(last["key"]))))
+    counts = staged(_expression_counts(_pair_counts(labelled_texts(texts, known.where(~apart)))), "expression-counts")
+    weights = staged(_weights(counts), "weights")
+    # All expressions with one count go the same way, so that no task has to sort them.
+    sizes = weights.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fitting = sizes["n"][sizes["count"].cumsum() <= FREQUENT]
+    least = int(fitting.min()) if len(fitting) else (1 << 63) - 1
+    top, others = weights.where(F.col("n") >= least).toArrow().to_pandas(), weights.where(F.col("n") < least)
     top = top.sort_values("key")
     model = ToxicityModel(top["key"].to_numpy(np.int64), top["weight"].to_numpy(float), _filter(others), others.select("key", "weight"))
     sample = texts.join(known.where(apart).orderBy("o").limit(CALIBRATION_DOCS), "doc_id")
@@ -210,7 +216,7 @@ def margins(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFr
         rows = []
         for value in texts:
             words = word_hashes(value)
-            own = np.concatenate([words, pair_hashes(words)])
+            own = np.sort(expressions(words))  # neighbours are found close together in memory
             total = 0.0
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)

@@ -1,6 +1,8 @@
 """Language, toxicity and quality on made-up texts; web page text on small pages."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -66,6 +68,45 @@ def test_toxic_words_after_few_others_count_in_a_large_corpus(spark, monkeypatch
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in found) and len(found) == 400
 
 
+def kneser_ney(texts, vocabulary, base=None):
+    """p(word, before) of a plain interpolated model; with ``base``, (its p of words, its p of pairs), one that backs off to it."""
+    pairs = Counter(pair for t in texts for pair in zip(["", *t], t))
+    after, starts = Counter(w for _, w in pairs), Counter(b for b, _ in pairs)
+    times, d = Counter(), toxicity.DISCOUNT
+    for (b, _), n in pairs.items():
+        times[b] += n
+    prior = toxicity.STRENGTH * (vocabulary + 1) if base else 0
+
+    def word(w):
+        rest = (d * len(after) + prior) * base[0](w) if base else (d * len(after) + 1) / (vocabulary + 1)
+        return (max(after[w] - d, 0) + rest) / (len(pairs) + 1 + prior)
+
+    def pair(w, b):
+        if not base:
+            return (max(pairs[b, w] - d, 0) + d * starts[b] * word(w)) / times[b] if times[b] else word(w)
+        return (max(pairs[b, w] - d, 0) + (d * starts[b] + prior) * base[1](w, b) * word(w) / base[0](w)) / (times[b] + prior)
+
+    return word, pair
+
+
+def test_toxicity_weights_are_the_log_ratio_of_two_models(spark):
+    """Made-up texts, short ones and rare words among them: no expression is left out."""
+    rng = random.Random(9)
+    rows = [(int(i % 3 == 0), " ".join(rng.choices(["cocktail", "cock", "ba", "ke", "lo", "vurk"][i % 3 :], k=i % 7))) for i in range(60)]
+    split = [[t.split() for k, t in rows if k == label] for label in (0, 1)]
+    size = len({w for t in split[0] + split[1] for w in t} | {""})
+    ordinary = kneser_ney(split[0], size)
+    toxic = kneser_ney(split[1], size, ordinary)
+    counts = toxicity._expression_counts(toxicity._pair_counts(spark.createDataFrame(rows, "label int, text string")))
+    weights = {r["key"]: r["weight"] for r in toxicity._weights(counts).collect()}
+    constant = math.log(toxic[0]("unseen") / ordinary[0]("unseen"))
+    for text in ("vurk", "cocktail ba ke", "cock cock lo vurk ba", "ke unseen ba lo"):
+        words = text.split()
+        ratio = sum(math.log(toxic[1](w, b) / ordinary[1](w, b)) - constant for b, w in zip(["", *words], words))
+        found = sum(weights.get(int(key), 0.0) for key in toxicity.expressions(toxicity.word_hashes(text)))
+        assert found == pytest.approx(ratio, abs=1e-9)
+
+
 def test_quality_of_unseen_texts(labelled, odd_docs):
     model = quality.fit_quality(labelled, labelled.where("doc_id % 3 > 0").select("doc_id", "quality"))
     rows = [r.asDict() | {"k": int(r["kept"])} for r in quality.judge(labelled.where("doc_id % 3 = 0"), model).collect()]
