@@ -7,7 +7,8 @@ pair needs fewer: one more than an equally large partner may lack. Who meets
 there, at places from which T can still be reached, is a candidate.
 
 A sketch of each set, one bit for every shingle or so, bounds from below how many
-shingles a pair does not share. Only the texts of pairs within that bound travel;
+shingles a pair does not share. A short one of fixed size does so where documents
+meet, before pairs are dealt out. Only the texts of pairs within that bound travel;
 their whole sets are intersected for the exact overlap.
 
 Equal sets are one class and take part once. Groups of near copies stay linear:
@@ -36,6 +37,7 @@ from martlet.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+SHORT_SKETCH = 4  # numbers of 64 bits
 COMMON_SHINGLES = 1 << 17  # whose frequencies order the lists; the rest count as equally rare
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -54,9 +56,9 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
-def parity_sketch(own: np.ndarray) -> bytes:
-    """For each value of the hashes' last bits, whether an odd number of shingles has it; about a bit per shingle."""
-    bits = max(64, 1 << max(0, len(own) - 1).bit_length())
+def parity_sketch(own: np.ndarray, bits: int | None = None) -> bytes:
+    """For each value of the hashes' last bits, whether an odd number of shingles has it; by default about a bit per shingle."""
+    bits = bits or max(64, 1 << max(0, len(own) - 1).bit_length())
     return np.packbits(np.bincount(own & (bits - 1), minlength=bits) & 1).tobytes()
 
 
@@ -84,13 +86,13 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, identity, sketch, rare): size, digest and sketch of every document's set, and its rarest shingles in order."""
+    """(doc_id, n_shingles, identity, sketch, short, rare): size, digest and sketches of every document's set, and its rarest shingles in order."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, times = common.value
         for batch in batches:
-            sizes, digests, sketches, rare = [], [], [], []
+            sizes, digests, sketches, short, rare = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 own = shingles(text)
                 frequency = np.zeros(len(own), np.int64)
@@ -101,20 +103,21 @@ def rare_shingles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 sizes.append(len(own))
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 sketches.append(parity_sketch(own))
+                short.append(np.frombuffer(parity_sketch(own, 64 * SHORT_SKETCH), np.int64))
                 rare.append(own[np.lexsort((own, frequency))[: missing + 1]])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                    pa.array(sketches, pa.binary()),
+                    pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(
                         pa.array(np.cumsum([0, *map(len, rare)]).astype(np.int32)),
                         pa.array(np.concatenate(rare) if rare else np.zeros(0, np.int64)),
                     ),
                 ],
-                names=["doc_id", "n_shingles", "identity", "sketch", "rare"],
+                names=["doc_id", "n_shingles", "identity", "sketch", "short", "rare"],
             )
 
-    schema = "doc_id long, n_shingles long, identity binary, sketch binary, rare array<long>"
+    schema = "doc_id long, n_shingles long, identity binary, sketch binary, short array<long>, rare array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
@@ -125,6 +128,12 @@ def _reachable(a: str, b: str, percent: int):
     return ((100 + percent) * most >= percent * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
+def _close(a: str, b: str, percent: int):
+    """Whether short sketches leave it possible that two sets are similar."""
+    differing = sum(F.bit_count(F.col(f"{a}.short")[i].bitwiseXOR(F.col(f"{b}.short")[i])) for i in range(SHORT_SKETCH))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _with_sides(pairs: DataFrame, docs: DataFrame, columns: list[str]) -> DataFrame:
     """``pairs`` (a, b) with the ``columns`` of both documents, as <column>_a and <column>_b."""
     for side in "ab":
@@ -184,11 +193,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     nodes, edges = staged(met.select(F.col("id").alias("node")).distinct(), "met"), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     parts = staged(connected_components(nodes, edges), "parts")
+    parts = parts.join(signed.select(F.col("doc_id").alias("node"), "short").dropDuplicates(["node"]), "node")
     placed = staged(met.join(parts, met["id"] == parts["node"]).drop("node"), "placed-lists")
     apart = placed.where("early").alias("x").join(
         placed.alias("y"),
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-        & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & _reachable("x", "y", percent),
+        & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id")) & _reachable("x", "y", percent) & _close("x", "y", percent),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = similar_pairs(staged(apart.distinct(), "candidates"), signed, docs, percent)
     edges = edges.unionByName(staged(more, "links").select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -198,6 +208,6 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = staged(
         classes.join(merged, "class", "left").select("identity", F.coalesce("component", "class").alias("component_id")), "named"
     )
-    return signed.drop("rare", "sketch").join(named, "identity", "left").select(
+    return signed.drop("rare", "sketch", "short").join(named, "identity", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

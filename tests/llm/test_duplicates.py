@@ -101,3 +101,19 @@ def test_texts_from_one_template_with_different_lengths(spark):
     words = [f"t{i}" for i in range(70)]
     rows = [(i, " ".join([*words[: 12 + i % 55], f"name{i}", *words[60 : 60 + i % 7]])) for i in range(220)]
     assert result(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == similar_texts(rows)
+
+
+def test_texts_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
+    """Made-up texts, half of each the same, in tasks of their own: short sketches keep them apart where they meet."""
+    paired, compare = [], near_dedup.similar_pairs
+
+    def similar_pairs(pairs, *rest):
+        paired.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "similar_pairs", similar_pairs)
+    shared = " ".join(f"same{i}" for i in range(30))
+    rows = [(d, f"{shared} " + " ".join(f"own{d}x{i}" for i in range(30))) for d in range(8)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    assert all(r["component_id"] == r["doc_id"] for r in near_dedup.near_duplicates(docs).collect())
+    assert paired[0] > 0 and paired[1] == 0
