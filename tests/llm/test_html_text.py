@@ -65,3 +65,15 @@ def test_pages_without_articles_lose_what_neighbours_share(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got.pop(0) == "Site\nText 1\nRead more"
     assert got == {**{i: f"Text {i}" for i in range(1, 8)}, 8: "", 9: "Site\nOnly\nRead more", 10: "Main"}
+
+
+def test_articles_lose_unmarked_menus_that_neighbours_share(spark):
+    """Prose stays wherever it stands, and pages that share some of it are copies in part."""
+    menu = "<div><a href=/>Home</a> | <a href=/all>All</a></div>"
+    page = "<div>Site</div><article>" + menu + "<p>{}</p><p><a href={}>{}</a></p></article>"
+    copied = "<article>" + menu + "<p>Copied</p><p>{}</p></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(f"Text {i}", i, f"Source {i}")) for i in range(4)]
+    rows += [(i, f"http://copies.example/{i}", copied.format(f"Text {i}")) for i in (4, 5)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r["page_id"]: r["text"] for r in found.collect()}
+    assert got == {i: f"Text {i}\nSource {i}" for i in range(4)} | {i: f"Home | All\nCopied\nText {i}" for i in (4, 5)}
